@@ -1,0 +1,25 @@
+"""Check reports: one row per named check with expected and actual values."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def check_report(checks: Sequence[tuple[str, DataFrame, Column, Column]]) -> DataFrame:
+    """Builds ``check, expected, actual, passed`` from ``(name, frame, expected, actual)``.
+
+    Each frame is aggregated to one row by the two expressions; the union of these
+    one-row aggregates runs as a single job.
+    """
+    parts = [
+        frame.agg(expected.cast("bigint").alias("expected"), actual.cast("bigint").alias("actual"))
+        .select(F.lit(name).alias("check"), "expected", "actual")
+        for name, frame, expected, actual in checks
+    ]
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report.withColumn("passed", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
