@@ -73,6 +73,9 @@ TOPIC_MESSAGE = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
 ])
 
+# A message as landed unparsed: key and value text only.
+LANDED_MESSAGE = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+
 # The 12 clickstream columns produced by flattening a click message.
 CLICKSTREAM = T.StructType([
     T.StructField("customer_id", T.IntegerType()), T.StructField("app_version", T.StringType()),
