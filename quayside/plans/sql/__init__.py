@@ -12,17 +12,18 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def _fragments() -> dict[str, str]:
+def fragments() -> dict[str, str]:
+    """Shared common table expressions, by name."""
     return {p.stem.lstrip("_"): p.read_text().strip() for p in _HERE.glob("_*.sql")}
 
 
 def oracle_queries() -> dict[str, str]:
     """``{query name: DuckDB SQL}`` for every query with a reference statement."""
-    fragments = _fragments()
+    shared = fragments()
     out = {}
     for path in sorted(_HERE.glob("[!_]*.sql")):
         text = path.read_text()
-        for name, body in fragments.items():
+        for name, body in shared.items():
             text = text.replace("{" + name + "}", body)
         out[path.stem] = text.strip()
     return out

@@ -17,7 +17,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: st
     separator, quotes and line breaks.
     """
     reader = (spark.read.schema(schema).option("header", "false").option("sep", sep)
-              .option("mode", "PERMISSIVE").option("multiLine", "true").option("escape", '"'))
+              .option("mode", "PERMISSIVE").option("multiLine", "true").option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     return reader.csv(path)
@@ -42,14 +43,16 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",") -> None:
     """Replaces the folder ``path`` with headerless CSV in ``df``'s column order.
 
-    Values with separators, quotes or line breaks are quoted. Null is written as an
+    Values with separators, quotes or line breaks are quoted and surrounding
+    spaces are kept. Null is written as an
     empty field and an empty string as ``""``, so both survive a read back.
     ``single_file`` asks for one part file: the rows are repartitioned to a single
     writer, but everything before the write stays parallel.
     """
     out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite").option("header", "false").option("sep", sep).option("escape", '"')
-     .option("quoteAll", "false").option("emptyValue", '""').option("encoding", "UTF-8").csv(path))
+     .option("quoteAll", "false").option("emptyValue", '""').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
