@@ -22,7 +22,7 @@ def with_json_object(df: DataFrame, text: str, schema: T.StructType, name: str)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     positional = T.StructType([T.StructField(f"f{i}", f.dataType) for i, f in enumerate(with_corrupt.fields)])
     parsed = F.from_json(F.col(text), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    out = df.withColumn(name, parsed.cast(positional))
+    out = df.select("*", F.inline(F.array(F.struct(parsed.cast(positional).alias(name)))))
     return out.withColumn(name + "_ok", F.col(name).isNotNull() & F.col(name)[f"f{len(schema.fields)}"].isNull())
 
 

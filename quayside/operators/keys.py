@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import checkpoint_dir
+from quayside.session import work_dir
 
 _PART = "__key_part"
 _POS = "__key_pos"
-_OFFSET = "__key_offset"
 _WITHIN_PARTITION = (1 << 33) - 1
 
 
@@ -20,32 +19,39 @@ def ascending(cols: Sequence[str | Column]) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in cols]
 
 
+def partition_offsets(sizes: dict[int, int]) -> Column:
+    """A literal array whose element ``p`` is the number of rows in partitions before ``p``."""
+    offsets, running = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(part, 0)
+    return F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array().cast("array<bigint>")
+
+
 def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str | Column],
                    num_partitions: int | None = None) -> DataFrame:
     """Adds ``key`` numbering the rows 1..N without gaps in ``order_by`` order.
 
     ``row_number()`` over an unpartitioned window would do the same in a single
-    task. Here the rows are range-partitioned on the sort order and sorted within
-    each partition, then checkpointed so that partition contents stay fixed even if
-    an executor is lost. Each row's key is the count of rows in earlier partitions
-    (a table with one row per partition) plus its position within its partition.
-    Rows equal in every sort column are interchangeable, so sorting by all columns
-    makes the numbering deterministic.
+    task. Here the rows are range-partitioned on the sort order, sorted within each
+    partition and written once to a table in the shared checkpoint folder, each
+    row tagged with its partition and position as it is written. Rows in earlier
+    partitions sort earlier, so a row's key is the number of rows in earlier
+    partitions plus its position. The per-partition row counts (one number per
+    partition, however large the data) are read back to the driver and become a
+    literal array in the plan. The written table cuts the lineage, so a lost
+    executor cannot renumber rows. Rows equal in every sort column are
+    interchangeable, so sorting by all columns makes the numbering deterministic.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ascending(order_by)
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    positioned = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
-    sizes = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        _PART,
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias(_OFFSET),
-    )
-    keyed = positioned.join(F.broadcast(offsets), _PART, "inner").withColumn(
-        key, (F.col(_OFFSET) + F.col(_POS).bitwiseAND(F.lit(_WITHIN_PARTITION)) + F.lit(1)).cast("bigint")
-    )
+    path = work_dir(spark, f"dense-{key}", create=False)
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS))
+     .write.mode("errorifexists").parquet(path))
+    stored = spark.read.parquet(path)
+    sizes = {r[_PART]: r["n"] for r in stored.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
+    offset = F.element_at(partition_offsets(sizes), F.col(_PART) + F.lit(1))
+    keyed = stored.withColumn(key, (offset + F.col(_POS).bitwiseAND(F.lit(_WITHIN_PARTITION)) + F.lit(1)).cast("bigint"))
     return keyed.select(key, *df.columns)

@@ -43,23 +43,23 @@ def max_of_earlier(df: DataFrame, order_by: Sequence[str], value: str, out: str,
     earlier in ``order_by``, null for the first row. ``order_by`` must be total.
 
     A window over the whole table would run in one task. Instead the rows are
-    range-partitioned on the order and sorted within partitions, then checkpointed
-    so partitions stay fixed. The maximum of each partition gives, through a table
-    with one row per partition, the maximum carried into the next; a pandas pass
-    over each partition, in order, finishes the running maximum. No shuffle moves
-    rows after the range partitioning.
+    range-partitioned on the order, sorted within partitions and checkpointed to
+    the shared checkpoint folder, so partitions stay fixed. The maximum of each
+    partition gives, through a table with one row per partition, the maximum
+    carried into the next; a pandas pass over each partition, in order, finishes
+    the running maximum. No shuffle moves rows after the range partitioning.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ascending(order_by)
     rows = df.where(F.col(value).isNotNull())
-    ordered = rows.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = ordered.withColumn(_PART, F.spark_partition_id())
-    maxima = tagged.groupBy(_PART).agg(F.max(value).alias("__pmax"))
+    ordered = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn(_PART, F.spark_partition_id()).checkpoint(eager=False))
+    maxima = ordered.groupBy(_PART).agg(F.max(value).alias("__pmax"))
     carries = maxima.select(
         _PART, F.max("__pmax").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias(_CARRY)
     )
-    with_carry = tagged.join(F.broadcast(carries), _PART, "left")
+    with_carry = ordered.join(F.broadcast(carries), _PART, "left")
     out_schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.LongType())])
     return with_carry.select(*df.columns, _PART, _CARRY).mapInPandas(_running_max_before(value, out), out_schema)

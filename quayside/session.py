@@ -62,10 +62,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for intermediate tables."""
+def work_dir(spark: SparkSession, name: str, create: bool = True) -> str:
+    """A new, unique folder under the shared checkpoint folder for intermediate tables.
+
+    With ``create=False`` only the unused path is returned, for a writer that
+    creates it and must not find anything there.
+    """
     root = checkpoint_dir(spark)
     path = f"{root.rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if create and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
