@@ -9,6 +9,7 @@ like any other and still finds its location key.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,10 +107,15 @@ def fact_atm_trans(tx: DataFrame, locations: DataFrame, card_types: DataFrame, d
 
 def build_star(tx: DataFrame) -> Star:
     """All five tables. Each dimension is materialised once by its key numbering and
-    reused by the fact, so the keys in the fact are those of the dimensions."""
-    locations = dim_location(tx)
-    card_types = dim_card_type(tx)
-    dates = dim_date(tx)
+    reused by the fact, so the keys in the fact are those of the dimensions.
+
+    The location, card type and date dimensions do not depend on each other and
+    are built by concurrent Spark jobs; the ATM dimension needs the locations and
+    the fact needs all four.
+    """
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        pending = [pool.submit(build, tx) for build in (dim_location, dim_card_type, dim_date)]
+        locations, card_types, dates = [p.result() for p in pending]
     atms = dim_atm(tx, locations)
     fact = fact_atm_trans(tx, locations, card_types, dates, atms)
     return Star(locations, card_types, dates, atms, fact)
