@@ -137,22 +137,40 @@ def click_funnel_daily(clicks: DataFrame) -> DataFrame:
     return agg.withColumn("conversion_ratio", _ratio(F.col("presses"), F.col("visits")))
 
 
-def click_sessions(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def click_sessions(clicks: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
     """Each customer's events split into sessions at gaps of more than ``gap_minutes``.
 
     Spark's session windows close when the next event is at or past the last
     event plus the gap; widening the gap by one microsecond keeps an event exactly
-    ``gap_minutes`` later in the same session, as the rule requires. Sessions are
-    merged within each task before the shuffle, so a very active customer reaches
-    the final merge as a few partial sessions, not as all their events.
+    ``gap_minutes`` later in the same session, as the rule requires.
+
+    Sessions are built in two aggregations so that a very active customer is not
+    one task's work. First per customer and time ``bucket`` (an hour by default):
+    a customer's events spread over as many tasks as they have active hours, and
+    each (customer, hour) yields its partial sessions. Then the partial sessions of
+    a customer are merged: a partial session from ``start`` to ``end`` is a session
+    window of length ``end - start`` plus the gap, so neighbours at most the gap
+    apart overlap and merge. That second step sees at most one partial session per
+    active hour and session of a customer, a number bounded by the time span
+    rather than by the customer's event count.
     """
     rows = _timed(clicks).where(F.col("customer_id").isNotNull())
-    gap = f"{gap_minutes} minutes 1 microsecond"
-    agg = rows.groupBy("customer_id", F.session_window("event_time", gap).alias("__s")).agg(
+    gap_us = gap_minutes * 60 * 1_000_000 + 1
+    partial = rows.groupBy(
+        "customer_id", F.date_trunc(bucket, "event_time").alias("__bucket"),
+        F.session_window("event_time", f"{gap_us} microseconds").alias("__s"),
+    ).agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"), F.count_if("is_visit").alias("visits"),
-        F.count_if("is_press").alias("presses"))
-    return agg.select("customer_id", "session_start", "session_end", "events", "visits", "presses")
+        F.count_if("is_press").alias("presses"),
+    )
+    span_us = F.unix_micros("session_end") - F.unix_micros("session_start") + F.lit(gap_us)
+    reach = F.make_interval(secs=(span_us.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)"))
+    merged = partial.groupBy("customer_id", F.session_window("session_start", reach).alias("__s")).agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"), F.sum("visits").alias("visits"), F.sum("presses").alias("presses"),
+    )
+    return merged.select("customer_id", "session_start", "session_end", "events", "visits", "presses")
 
 
 def click_arrival_lag(messages: DataFrame, late_after_seconds: int = 60) -> DataFrame:

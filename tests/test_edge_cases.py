@@ -188,3 +188,13 @@ def test_kpis_add_up_by_country(spark):
     assert len(report) == 1 and report[0].passed and report[0].opm_global == 3
     kpis = R.kpis_by_time(summary).collect()[0]
     assert kpis.OPM == 3 and abs(kpis.total_sale_volume - 2.2) < 1e-9 and abs(kpis.rate_of_return - 1 / 3) < 1e-12
+
+
+def test_sessions_chain_across_hour_buckets(spark):
+    base = dt.datetime(2022, 1, 1, 10, 50, 0)
+    steps = [0, 25, 54, 84, 114, 145]
+    times = [base + dt.timedelta(minutes=m) for m in steps]
+    values = [f'{{"customer_id": 3, "timestamp": "{t:%Y-%m-%d %H:%M:%S}"}}' for t in times]
+    sessions = sorted(C.click_sessions(C.flatten_clickstream(_clicks(spark, values))).collect())
+    assert [(r.session_start, r.session_end, r.events) for r in sessions] == [
+        (times[0], times[4], 5), (times[5], times[5], 1)]
