@@ -105,19 +105,23 @@ def fact_atm_trans(tx: DataFrame, locations: DataFrame, card_types: DataFrame, d
     return with_dense_key(fact, "trans_id", order)
 
 
-def build_star(tx: DataFrame) -> Star:
-    """All five tables. Each dimension is materialised once by its key numbering and
-    reused by the fact, so the keys in the fact are those of the dimensions.
+def build_dimensions(tx: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The four dimensions: ``(locations, card_types, dates, atms)``.
 
     The location, card type and date dimensions do not depend on each other and
-    are built by concurrent Spark jobs; the ATM dimension needs the locations and
-    the fact needs all four.
+    are built by concurrent Spark jobs; the ATM dimension needs the locations.
     """
     with ThreadPoolExecutor(max_workers=3) as pool:
         pending = [pool.submit(build, tx) for build in (dim_location, dim_card_type, dim_date)]
         locations, card_types, dates = [p.result() for p in pending]
-    atms = dim_atm(tx, locations)
-    fact = fact_atm_trans(tx, locations, card_types, dates, atms)
+    return locations, card_types, dates, dim_atm(tx, locations)
+
+
+def build_star(tx: DataFrame, with_trans_id: bool = True) -> Star:
+    """All five tables. Each dimension is materialised once by its key numbering and
+    reused by the fact, so the keys in the fact are those of the dimensions."""
+    locations, card_types, dates, atms = build_dimensions(tx)
+    fact = fact_atm_trans(tx, locations, card_types, dates, atms, with_trans_id=with_trans_id)
     return Star(locations, card_types, dates, atms, fact)
 
 
@@ -230,6 +234,37 @@ def moved_atms(tx: DataFrame, atms: DataFrame) -> DataFrame:
         moved["atm_number"], moved["atm_manufacturer"], "addresses", "location_ids", "transactions")
 
 
+def star_analysis(fact: DataFrame, dimensions: dict[str, tuple[DataFrame, str, str]],
+                  by: list, measures: list) -> DataFrame:
+    """Aggregates the fact by attributes of its dimensions.
+
+    ``dimensions`` maps a name to ``(dimension, fact key, dimension key)``; each is
+    left-joined to the fact on its key, so every fact row counts once. ``by`` and
+    ``measures`` are columns over the joined rows. Dimensions are small next to the
+    fact and are broadcast when under Spark's threshold, so the only shuffle is the
+    aggregation, which pre-aggregates within each task.
+    """
+    joined = fact
+    for name, (dim, fact_key, dim_key) in dimensions.items():
+        renamed = dim.select(*[F.col(c).alias(f"{name}.{c}" if c != dim_key else f"__{name}_key")
+                               for c in dim.columns])
+        joined = joined.join(renamed, joined[fact_key] == renamed[f"__{name}_key"], "left")
+    return joined.groupBy(*by).agg(*measures)
+
+
+def location_monthly_volume(star: Star) -> DataFrame:
+    """Transactions and withdrawn amount per ATM location name and month (first day)."""
+    dates = star.dim_date.select("date_id", F.trunc(F.to_date("full_date_time"), "month").alias("month"))
+    return star_analysis(
+        star.fact_atm_trans,
+        {"loc": (star.dim_location.select("location_id", "location"), "weather_loc_id", "location_id"),
+         "date": (dates, "date_id", "date_id")},
+        by=[F.col("`loc.location`").alias("location"), F.col("`date.month`").alias("month")],
+        measures=[F.count(F.lit(1)).alias("transactions"),
+                  F.sum("transaction_amount").cast("bigint").alias("total_amount")],
+    )
+
+
 # Entry points over a folder of input tables -----------------------------------------------
 
 
@@ -282,3 +317,9 @@ run_hourly_profile = _runner(hourly_profile)
 run_message_rate_by_manufacturer = _runner(message_rate_by_manufacturer)
 run_top_atms_by_amount = _runner(top_atms_by_amount)
 run_daily_volume = _runner(daily_volume)
+
+
+def run_location_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the dimensions and the keyed fact (its own numbering is not needed) and
+    aggregates the fact by location and month."""
+    return location_monthly_volume(build_star(load_transactions(spark, root), with_trans_id=False))
