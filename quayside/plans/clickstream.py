@@ -212,6 +212,18 @@ def split_valid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine(messages)
 
 
+def store_validated(messages: DataFrame, valid_path: str, quarantine_table: str) -> DataFrame:
+    """Writes the usable clickstream rows to ``valid_path`` (Parquet, replaced) and the
+    quarantined messages to the catalog table ``quarantine_table`` (replaced); returns
+    the quarantine rows as stored."""
+    from quayside.sources.catalog import publish_table
+
+    valid, rejected = split_valid(messages)
+    valid.write.mode("overwrite").parquet(valid_path)
+    publish_table(rejected, quarantine_table)
+    return messages.sparkSession.table(quarantine_table)
+
+
 # Entry points over a folder of input tables -----------------------------------------------
 
 

@@ -337,12 +337,35 @@ def run_late_invoices(spark: SparkSession, root: str) -> DataFrame:
 EVALUATION_START = dt.datetime(2022, 2, 6, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def run_kpi_interval_extract(spark: SparkSession, root: str, start: dt.datetime = EVALUATION_START,
-                             minutes: int = 10) -> DataFrame:
-    """The time KPIs of ``minutes`` consecutive one-minute windows from ``start`` (UTC).
-
-    Rows outside the interval are dropped before aggregating, since a window's
-    start lies in the interval exactly when its rows' event times do.
+def extract_interval(summary: DataFrame, out_root: str | None, start: dt.datetime = EVALUATION_START,
+                     minutes: int = 10) -> DataFrame:
+    """The time KPIs of ``minutes`` consecutive one-minute windows from ``start`` (UTC),
+    not one window of ``minutes``; minutes without invoices give no row.
+
+    Rows outside the interval are dropped before aggregating, since a window's start
+    lies in the interval exactly when its rows' event times do. With ``out_root`` the
+    time KPIs and the time-and-country KPIs of the interval are written as JSON-lines
+    folders ``kpis_by_time`` and ``kpis_by_time_country`` under it (replaced).
     """
-    summary = interval_filter(_summary(spark, root), start, minutes, column="timestamp")
-    return kpis_by_time(summary)
+    rows = interval_filter(summary, start, minutes, column="timestamp")
+    by_time = kpis_by_time(rows)
+    if out_root:
+        by_time.write.mode("overwrite").json(f"{out_root.rstrip('/')}/kpis_by_time")
+        kpis_by_time_country(rows).write.mode("overwrite").json(f"{out_root.rstrip('/')}/kpis_by_time_country")
+    return by_time
+
+
+def run_kpi_interval_extract(spark: SparkSession, root: str, out_root: str | None = None,
+                             start: dt.datetime = EVALUATION_START, minutes: int = 10) -> DataFrame:
+    """The evaluation extract of the invoices under ``root``, written under ``out_root``
+    (a new folder in the checkpoint area when not given)."""
+    from quayside.session import work_dir
+    return extract_interval(_summary(spark, root), out_root or work_dir(spark, "kpi-extract"), start, minutes)
+
+
+def store_late_invoices(messages: DataFrame, table: str, allowance_seconds: int = 60) -> DataFrame:
+    """Writes the late invoices to the catalog table ``table`` (replaced) and returns them."""
+    from quayside.sources.catalog import publish_table
+
+    publish_table(late_invoices(messages, allowance_seconds), table)
+    return messages.sparkSession.table(table)

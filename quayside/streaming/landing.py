@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.clickstream import flatten_clickstream
 from quayside.schemas import LANDED_MESSAGE
-from quayside.streaming.supervise import file_sink
+from quayside.sources.topics import kafka_stream
+from quayside.streaming.supervise import file_sink, supervise
 
 
 def land_messages(messages: DataFrame, landing_dir: str, checkpoint: str, trigger: str | None = None,
@@ -37,3 +38,11 @@ def flatten_landed_stream(spark: SparkSession, landing_dir: str, table_dir: str,
     clickstream table folder (Parquet)."""
     flat = flatten_clickstream(landed_stream(spark, landing_dir, max_files_per_trigger))
     return file_sink(flat, "parquet", table_dir, checkpoint, trigger, name)
+
+
+def land_topic(spark: SparkSession, servers: str, topic: str, landing_dir: str, checkpoint: str,
+               trigger: str | None = None, starting_offsets: str = "earliest") -> None:
+    """The landing job on a Kafka topic: replays it from the first offset (a restart
+    continues from the checkpoint instead) and runs until stopped."""
+    messages = kafka_stream(spark, servers, topic, starting_offsets)
+    supervise([land_messages(messages, landing_dir, checkpoint, trigger)])

@@ -127,3 +127,24 @@ def test_merge_into_published_table_in_place(spark):
     second = sorted(merge_into_bookings_table(spark, "bookings_text", change).collect(), key=repr)
     assert first == second and len(first) == 4
     assert [r.tip_amount for r in first if r.last_change_seq == 7] == ["9.00"]
+
+
+def test_quarantine_and_late_tables_are_written(spark):
+    import datetime as dt
+    from quayside.plans.clickstream import store_validated
+    from quayside.plans.retail import store_late_invoices
+    from tests.streams import invoice_message
+    base = dt.datetime(2022, 1, 1, 10)
+    clicks = spark.createDataFrame(
+        [("c", 0, 0, base, None, '{"customer_id": 1, "timestamp": "2022-01-01 10:00:00"}'),
+         ("c", 0, 1, base, None, "yes")],
+        "topic string, partition int, offset long, timestamp timestamp, key string, value string")
+    valid_path = os.path.join(fresh(), "valid")
+    quarantined = store_validated(clicks, valid_path, "click_quarantine").collect()
+    assert [(r.offset, r.reason) for r in quarantined] == [(1, "not_json")]
+    assert spark.read.parquet(valid_path).count() == 1
+    rows = [invoice_message(0, base, base), invoice_message(1, base + dt.timedelta(minutes=5), base),
+            invoice_message(2, base + dt.timedelta(minutes=2), base + dt.timedelta(seconds=1))]
+    late = store_late_invoices(spark.createDataFrame([r[:4] + r[4:] for r in rows],
+                                                     clicks.schema), "late_invoices").collect()
+    assert [(r.offset, r.lateness_seconds) for r in late] == [(2, 180)]
