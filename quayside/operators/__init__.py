@@ -5,6 +5,5 @@ from quayside.operators.lookup import lookup_key
 from quayside.operators.dedup import earliest_copy
 from quayside.operators.ranking import top_n
 from quayside.operators.prefix import max_of_earlier
-from quayside.operators.checks import check_report
 
-__all__ = ["with_dense_key", "lookup_key", "earliest_copy", "top_n", "max_of_earlier", "check_report"]
+__all__ = ["with_dense_key", "lookup_key", "earliest_copy", "top_n", "max_of_earlier"]

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.time import hour_start
-from quayside.operators.checks import check_report
 from quayside.operators.keys import with_dense_key
 from quayside.operators.lookup import lookup_key
 from quayside.operators.ranking import top_n
@@ -126,44 +125,53 @@ def build_star(tx: DataFrame, with_trans_id: bool = True) -> Star:
 
 
 def star_reconciliation(tx: DataFrame, star: Star) -> DataFrame:
-    """Check report: row counts against the source, key uniqueness and orphan keys."""
-    def distinct_in_source(cols: list[str]) -> DataFrame:
-        return tx.select(*cols).distinct()
-
-    def duplicate_keys(dim: DataFrame, key: str) -> DataFrame:
-        return dim.groupBy(key).count().where(F.col("count") > 1)
-
-    def orphans(fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-        keys = dim.select(F.col(dim_key).alias("__k"))
-        return star.fact_atm_trans.select(fact_key).join(keys, F.col(fact_key) == F.col("__k"), "left_anti")
-
-    zero = F.lit(0)
-    rows = F.count(F.lit(1))
-    fact = star.fact_atm_trans
-    checks = [
-        ("source_rows", tx, rows, rows),
-        ("fact_rows", tx.select(F.lit(1).alias("x")).unionByName(fact.select(F.lit(2).alias("x"))),
-         F.count_if(F.col("x") == 1), F.count_if(F.col("x") == 2)),
-    ]
+    """Check report: row counts against the source, key uniqueness and orphan keys.
+
+    Three passes, each reducing its input to a handful of numbers: the source for
+    its row count and the four distinct natural-key counts; the fact, left-joined
+    to the four dimension key columns (broadcast when small), for the count of
+    missing or null keys per dimension; and each table grouped on its surrogate key
+    for its row count and the number of key values seen more than once. The report
+    is built from those numbers.
+    """
+    spark = tx.sparkSession
     dims = [
-        ("dim_location", star.dim_location, "location_id", ATM_ADDRESS),
-        ("dim_card_type", star.dim_card_type, "card_type_id", ["card_type"]),
-        ("dim_date", star.dim_date, "date_id", DATE_PARTS),
-        ("dim_atm", star.dim_atm, "atm_id", ["atm_id", "atm_manufacturer", *ATM_ADDRESS]),
+        ("dim_location", star.dim_location, "location_id", ATM_ADDRESS, "weather_loc_id", "location"),
+        ("dim_card_type", star.dim_card_type, "card_type_id", ["card_type"], "card_type_id", "card_type"),
+        ("dim_date", star.dim_date, "date_id", DATE_PARTS, "date_id", "date"),
+        ("dim_atm", star.dim_atm, "atm_id", ["atm_id", "atm_manufacturer", *ATM_ADDRESS], "atm_id", "atm"),
     ]
-    for name, dim, key, natural in dims:
-        both = distinct_in_source(natural).select(F.lit(1).alias("x")).unionByName(dim.select(F.lit(2).alias("x")))
-        checks.append((f"{name}_rows", both, F.count_if(F.col("x") == 1), F.count_if(F.col("x") == 2)))
-        checks.append((f"{name}_duplicate_keys", duplicate_keys(dim, key), zero, rows))
-    for name, fact_key, dim, dim_key in [
-        ("fact_orphans_atm", "atm_id", star.dim_atm, "atm_id"),
-        ("fact_orphans_location", "weather_loc_id", star.dim_location, "location_id"),
-        ("fact_orphans_date", "date_id", star.dim_date, "date_id"),
-        ("fact_orphans_card_type", "card_type_id", star.dim_card_type, "card_type_id"),
-    ]:
-        checks.append((name, orphans(fact_key, dim, dim_key), zero, rows))
-    checks.append(("fact_duplicate_trans_id", duplicate_keys(fact, "trans_id"), zero, rows))
-    return check_report(checks)
+    source = tx.agg(F.count(F.lit(1)).alias("rows"),
+                    *[F.count_distinct(F.struct(*natural)).alias(name) for name, _, _, natural, _, _ in dims]).first()
+
+    fact = star.fact_atm_trans
+    probe = fact.select("atm_id", "weather_loc_id", "date_id", "card_type_id")
+    for _, dim, key, _, fact_key, label in dims:
+        found = dim.select(F.col(key).alias(f"__{label}_key"), F.lit(True).alias(f"__{label}_found"))
+        probe = probe.join(found, probe[fact_key] == found[f"__{label}_key"], "left")
+    orphans = probe.agg(*[F.count_if(F.col(f"__{label}_found").isNull()).alias(label)
+                          for *_, label in dims]).first()
+
+    tables = [(name, dim, key) for name, dim, key, *_ in dims] + [("fact_atm_trans", fact, "trans_id")]
+    stats = None
+    for name, df, key in tables:
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        one = per_key.agg(F.sum("n").cast("bigint").alias("rows"), F.count_if(F.col("n") > 1).alias("duplicates"))
+        one = one.select(F.lit(name).alias("table"), "rows", "duplicates")
+        stats = one if stats is None else stats.unionByName(one)
+    by_table = {r["table"]: (r["rows"] or 0, r["duplicates"]) for r in stats.collect()}
+
+    checks = [("source_rows", source["rows"], source["rows"]),
+              ("fact_rows", source["rows"], by_table["fact_atm_trans"][0])]
+    for name, *_ in dims:
+        checks.append((f"{name}_rows", source[name], by_table[name][0]))
+        checks.append((f"{name}_duplicate_keys", 0, by_table[name][1]))
+    for *_, label in dims:
+        checks.append((f"fact_orphans_{label}", 0, orphans[label]))
+    checks.append(("fact_duplicate_trans_id", 0, by_table["fact_atm_trans"][1]))
+    report = spark.createDataFrame([(c, int(e), int(a)) for c, e, a in checks],
+                                   "check string, expected bigint, actual bigint")
+    return report.withColumn("passed", F.col("expected") == F.col("actual"))
 
 
 # Analyses ------------------------------------------------------------------------------
