@@ -166,21 +166,24 @@ def formatted_kpis(kpis: DataFrame) -> DataFrame:
 def country_reconciliation(summary: DataFrame, size: str = "1 minute") -> DataFrame:
     """Checks, per window, that the per-country KPIs add up to the global KPIs.
 
-    Both sides are aggregated from the summary rows the KPI jobs read: the global
-    side per window, the country side per window and country and then summed.
-    Counts are compared as integers and sales as exact decimal sums, so rounding
-    can neither hide nor fake a difference.
+    One ``rollup(window, country)`` over the summary rows yields both the global
+    aggregate of each window and the aggregate of each (window, country) in a
+    single scan and shuffle; the country rows are then summed per window and set
+    against the global row. Counts are compared as integers and sales as exact
+    decimal sums, so rounding can neither hide nor fake a difference.
     """
     rows = summary.where(F.col("timestamp").isNotNull())
-    exact_global = rows.groupBy(F.window("timestamp", size).alias("w")).agg(
-        F.count("invoice_no").alias("opm_global"), F.sum("total_cost").alias("__sg"),
-        F.sum("is_return").alias("returns_global"))
-    exact_country = rows.groupBy(F.window("timestamp", size).alias("w"), "country").agg(
-        F.count("invoice_no").alias("opm"), F.sum("total_cost").alias("sales"), F.sum("is_return").alias("ret"))
-    summed = exact_country.groupBy("w").agg(
-        F.sum("opm").alias("opm_countries"), F.sum("sales").alias("__sc"), F.sum("ret").alias("returns_countries"))
-    joined = exact_global.join(summed, "w", "full")
-    return joined.select(
+    rolled = rows.rollup(F.window("timestamp", size).alias("w"), "country").agg(
+        F.grouping("country").alias("__global"), F.count("invoice_no").alias("opm"),
+        F.sum("total_cost").alias("sales"), F.sum("is_return").alias("ret"))
+    per_window = rolled.where(F.col("w").isNotNull()).groupBy("w").agg(
+        F.sum(F.when(F.col("__global") == 1, F.col("opm"))).alias("opm_global"),
+        F.sum(F.when(F.col("__global") == 0, F.col("opm"))).alias("opm_countries"),
+        F.sum(F.when(F.col("__global") == 1, F.col("sales"))).alias("__sg"),
+        F.sum(F.when(F.col("__global") == 0, F.col("sales"))).alias("__sc"),
+        F.sum(F.when(F.col("__global") == 1, F.col("ret"))).alias("returns_global"),
+        F.sum(F.when(F.col("__global") == 0, F.col("ret"))).alias("returns_countries"))
+    return per_window.select(
         F.col("w.start").alias("window_start"),
         F.col("opm_global").cast("bigint").alias("opm_global"),
         F.col("opm_countries").cast("bigint").alias("opm_countries"),

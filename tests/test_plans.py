@@ -41,3 +41,17 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_message_json_is_parsed_once(spark, data_dir):
     text = plan(clickstream.run_daily_active_users(spark, os.path.join(data_dir, "sf0.001")))
     assert text.count("from_json") == 1, text
+
+
+def test_small_dimensions_are_broadcast_to_the_fact(spark, data_dir):
+    tx = warehouse.load_transactions(spark, os.path.join(data_dir, "sf0.001"))
+    star = warehouse.build_star(tx, with_trans_id=False)
+    fact = star.fact_atm_trans
+    fact.write.format("noop").mode("overwrite").save()
+    text = plan(fact)
+    assert text.count("BroadcastHashJoin") >= 4 and "SortMergeJoin" not in text, text
+
+
+def test_kpi_reconciliation_scans_the_messages_once(spark, data_dir):
+    text = plan(retail.run_kpi_country_reconciliation(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("FileScan") == 1 and "Expand" in text, text
