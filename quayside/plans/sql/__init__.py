@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns, over the input
+"""SQL statements (DuckDB dialect) of what each query returns, over the input
 tables registered as views under their own names.
 
 Each ``<query>.sql`` file is one statement. Files starting with ``_`` are shared
@@ -18,7 +18,7 @@ def fragments() -> dict[str, str]:
 
 
 def oracle_queries() -> dict[str, str]:
-    """``{query name: DuckDB SQL}`` for every query with a reference statement."""
+    """``{query name: DuckDB SQL}`` for every query with an expected-result statement."""
     shared = fragments()
     out = {}
     for path in sorted(_HERE.glob("[!_]*.sql")):
