@@ -46,3 +46,24 @@ def land_topic(spark: SparkSession, servers: str, topic: str, landing_dir: str,
     continues from the checkpoint instead) and runs until stopped."""
     messages = kafka_stream(spark, servers, topic, starting_offsets)
     supervise([land_messages(messages, landing_dir, checkpoint, trigger)])
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m quayside.streaming.landing SERVERS TOPIC LANDING_DIR CHECKPOINT``"""
+    import argparse
+
+    from pyspark.sql import SparkSession
+
+    parser = argparse.ArgumentParser(description="Land a clickstream topic as JSON-lines files.")
+    parser.add_argument("servers")
+    parser.add_argument("topic")
+    parser.add_argument("landing_dir")
+    parser.add_argument("checkpoint")
+    parser.add_argument("--trigger", default=None)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("land-clickstream").getOrCreate()
+    land_topic(spark, args.servers, args.topic, args.landing_dir, args.checkpoint, args.trigger)
+
+
+if __name__ == "__main__":
+    main()
