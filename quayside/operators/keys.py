@@ -20,12 +20,17 @@ def ascending(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def partition_offsets(sizes: dict[int, int]) -> Column:
-    """A literal array whose element ``p`` is the number of rows in partitions before ``p``."""
+    """A literal array whose element ``p + 1`` is the number of rows in partitions before ``p``.
+
+    It is written as one SQL literal, so its size in the plan is one number per
+    partition and building it is a single call, however many partitions there are.
+    """
     offsets, running = [], 0
     for part in range(max(sizes, default=-1) + 1):
         offsets.append(running)
         running += sizes.get(part, 0)
-    return F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array().cast("array<bigint>")
+    return F.expr("array(" + ", ".join(f"CAST({o} AS BIGINT)" for o in offsets) + ")") if offsets \
+        else F.expr("CAST(array() AS ARRAY<BIGINT>)")
 
 
 def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str | Column],
@@ -39,9 +44,11 @@ def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str | Column],
     partitions sort earlier, so a row's key is the number of rows in earlier
     partitions plus its position. The per-partition row counts (one number per
     partition, however large the data) are read back to the driver and become a
-    literal array in the plan. The written table cuts the lineage, so a lost
-    executor cannot renumber rows. Rows equal in every sort column are
-    interchangeable, so sorting by all columns makes the numbering deterministic.
+    literal array in the plan, which keeps the table's size estimate (and so its
+    eligibility for broadcast joins) that of the written files. The written table
+    cuts the lineage, so a lost executor cannot renumber rows. Rows equal in every
+    sort column are interchangeable, so sorting by all columns makes the
+    numbering deterministic.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
