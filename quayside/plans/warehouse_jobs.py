@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from quayside.plans.warehouse import Star, build_star, load_transactions, star_reconciliation
 from quayside.schemas import ATM_TRANSACTIONS, STAR_SCHEMAS
 from quayside.session import build_session, use_utc, work_dir
+from quayside.sources.catalog import create_table
 from quayside.sources.files import read_csv_typed, write_csv
 
 
@@ -100,8 +101,7 @@ def load_warehouse_tables(spark: SparkSession, csv_root: str, database: str | No
     rows = []
     for name, schema in STAR_SCHEMAS.items():
         table = f"{prefix}{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet")
+        create_table(spark, table, _ddl(schema))
         read_csv_typed(spark, f"{csv_root.rstrip('/')}/{name}", schema).write.insertInto(table, overwrite=True)
         rows.append(spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit(len(schema.fields)).alias("column_count"), "row_count"))

@@ -148,3 +148,20 @@ def test_quarantine_and_late_tables_are_written(spark):
     late = store_late_invoices(spark.createDataFrame([r[:4] + r[4:] for r in rows],
                                                      clicks.schema), "late_invoices").collect()
     assert [(r.offset, r.lateness_seconds) for r in late] == [(2, 180)]
+
+
+def test_publish_over_a_folder_left_by_an_earlier_session(spark):
+    from quayside.sources.catalog import create_table, publish_table
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    for name in ("left_behind", "left_behind_typed"):
+        os.makedirs(os.path.join(warehouse, name), exist_ok=True)
+        with open(os.path.join(warehouse, name, "part-old.txt"), "w") as f:
+            f.write("from an earlier session\n")
+    df = spark.createDataFrame([(1,), (2,)], "a int")
+    publish_table(df, "left_behind")
+    publish_table(df.union(df), "left_behind")
+    assert spark.sql("SELECT count(*) FROM left_behind").first()[0] == 4
+    create_table(spark, "left_behind_typed", "a INT")
+    df.write.insertInto("left_behind_typed", overwrite=True)
+    assert spark.table("left_behind_typed").count() == 2
+    assert os.path.exists(os.path.join(warehouse, "left_behind", "part-old.txt"))
