@@ -49,12 +49,15 @@ def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str | Column],
     cuts the lineage, so a lost executor cannot renumber rows. Rows equal in every
     sort column are interchangeable, so sorting by all columns makes the
     numbering deterministic.
+
+    Without ``num_partitions`` adaptive execution sizes the range partitions; it
+    only merges neighbouring ones, which keeps them in sort order.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ascending(order_by)
     path = work_dir(spark, f"dense-{key}", create=False)
-    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    (ranged.sortWithinPartitions(*order)
      .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS))
      .write.mode("errorifexists").parquet(path))
     stored = spark.read.parquet(path)

@@ -51,10 +51,10 @@ def max_of_earlier(df: DataFrame, order_by: Sequence[str], value: str, out: str,
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ascending(order_by)
     rows = df.where(F.col(value).isNotNull())
-    ordered = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(num_partitions, *order) if num_partitions else rows.repartitionByRange(*order)
+    ordered = (ranged.sortWithinPartitions(*order)
                .withColumn(_PART, F.spark_partition_id()).checkpoint(eager=False))
     maxima = ordered.groupBy(_PART).agg(F.max(value).alias("__pmax"))
     carries = maxima.select(

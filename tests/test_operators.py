@@ -59,3 +59,19 @@ def test_top_n_is_total_and_ranked(spark):
     df = spark.createDataFrame([(i % 7, i) for i in range(50)], "score int, id int")
     got = top_n(df, 5, [F.col("score").desc(), F.col("id").asc()]).collect()
     assert [(r.rank, r.score, r.id) for r in got] == [(1, 6, 6), (2, 6, 13), (3, 6, 20), (4, 6, 27), (5, 6, 34)]
+
+
+def test_dense_key_with_adaptively_merged_partitions(spark):
+    df = spark.createDataFrame(_rows(2000, 5), "name string, n int, x double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2kb")
+    try:
+        keyed = with_dense_key(df, "k", ["name", "n", "x"])
+        got = sorted((r.k, r.name, r.n, r.x) for r in keyed.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in ["name", "n", "x"]])
+    want = sorted((r.k, r.name, r.n, r.x) for r in df.withColumn("k", F.row_number().over(w)).collect())
+    assert got == want
