@@ -208,6 +208,15 @@ def fare_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataFrame:
     return agg.select("month", "bookings", *[F.col("__q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def bookings_by_currency_month(typed: DataFrame) -> DataFrame:
+    """Per currency and pickup month (first day): bookings, exact fare and tip totals and
+    the exact average fare. Currencies are kept apart, never converted."""
+    rows = typed.where(F.col("pickup_timestamp").isNotNull())
+    return rows.groupBy("currency_code", F.trunc("trip_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("bookings"), _money_sum("trip_fare").alias("total_fare"),
+        _money_sum("tip_amount").alias("total_tips"), _mean("trip_fare").alias("average_fare"))
+
+
 # Change records ---------------------------------------------------------------------------
 
 
@@ -289,6 +298,7 @@ run_booking_hour_heatmap = _runner(booking_hour_heatmap)
 run_top_customers_by_rides = _runner(top_customers_by_rides)
 run_rides_per_customer_by_month = _runner(rides_per_customer_by_month)
 run_fare_quantiles = _runner(fare_quantiles)
+run_bookings_by_currency_month = _runner(bookings_by_currency_month)
 
 
 def run_bookings_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.time import hour_start
@@ -273,6 +273,29 @@ def location_monthly_volume(star: Star) -> DataFrame:
     )
 
 
+def card_type_monthly_share(star: Star) -> DataFrame:
+    """Per month (first day of the hour's date) and card type: transactions, amount,
+    and each card type's share of the month's transactions and amount.
+
+    The shares divide by month totals taken over the already aggregated rows, at
+    most one per card type and month, so that window is small.
+    """
+    dates = star.dim_date.select("date_id", F.trunc(F.to_date("full_date_time"), "month").alias("month"))
+    per_card = star_analysis(
+        star.fact_atm_trans,
+        {"card": (star.dim_card_type, "card_type_id", "card_type_id"), "date": (dates, "date_id", "date_id")},
+        by=[F.col("`date.month`").alias("month"), F.col("`card.card_type`").alias("card_type")],
+        measures=[F.count(F.lit(1)).alias("transactions"),
+                  F.sum("transaction_amount").cast("bigint").alias("total_amount")],
+    )
+    month = Window.partitionBy("month")
+    return per_card.select(
+        "month", "card_type", "transactions", "total_amount",
+        F.try_divide(F.col("transactions").cast("double"), F.sum("transactions").over(month)).alias("transaction_share"),
+        F.try_divide(F.col("total_amount").cast("double"), F.sum("total_amount").over(month)).alias("amount_share"),
+    )
+
+
 # Entry points over a folder of input tables -----------------------------------------------
 
 
@@ -331,3 +354,8 @@ def run_location_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Builds the dimensions and the keyed fact (its own numbering is not needed) and
     aggregates the fact by location and month."""
     return location_monthly_volume(build_star(load_transactions(spark, root), with_trans_id=False))
+
+
+def run_card_type_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Card type shares per month, from the star built over the extract under ``root``."""
+    return card_type_monthly_share(build_star(load_transactions(spark, root), with_trans_id=False))
