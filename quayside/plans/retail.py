@@ -21,6 +21,7 @@ from quayside.operators.prefix import max_of_earlier
 from quayside.operators.ranking import top_n
 from quayside.schemas import INVOICE_ITEM, INVOICE_TOTAL
 from quayside.session import use_utc
+from quayside.sources.files import write_json_lines
 from quayside.sources.tables import read_table
 
 ORDER = "ORDER"
@@ -353,8 +354,8 @@ def extract_interval(summary: DataFrame, out_root: str | None, start: dt.datetim
     rows = interval_filter(summary, start, minutes, column="timestamp")
     by_time = kpis_by_time(rows)
     if out_root:
-        by_time.write.mode("overwrite").json(f"{out_root.rstrip('/')}/kpis_by_time")
-        kpis_by_time_country(rows).write.mode("overwrite").json(f"{out_root.rstrip('/')}/kpis_by_time_country")
+        write_json_lines(by_time, f"{out_root.rstrip('/')}/kpis_by_time")
+        write_json_lines(kpis_by_time_country(rows), f"{out_root.rstrip('/')}/kpis_by_time_country")
     return by_time
 
 
