@@ -115,12 +115,12 @@ def daily_active_users(clicks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_distinct("customer_id").alias("users"))
 
 
-def approx_daily_active_users(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(clicks: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Like :func:`daily_active_users` with a HyperLogLog++ estimate of the users.
 
     The sketch has a fixed size per day and merges across tasks in any order, so
     the estimate does not depend on partitioning; ``rsd`` is its relative
-    standard error.
+    standard error, 0.5% by default so that a 3% error is a six-sigma event.
     """
     agg = _timed(clicks).groupBy(F.to_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("customer_id", rsd).alias("__est"))
