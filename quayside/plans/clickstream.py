@@ -65,12 +65,13 @@ def flatten_clickstream(messages: DataFrame, keep: tuple[str, ...] = (), with_va
     )
 
 
-def with_actions(clicks: DataFrame) -> DataFrame:
-    """Adds ``is_visit`` (booking page viewed), ``is_press`` (Book Now pressed) and
-    ``event_time`` (the time text parsed as UTC, with a space or T, else null)."""
+def with_actions(clicks: DataFrame, page_id: str = BOOKING_PAGE, button_id: str = BOOK_NOW_BUTTON) -> DataFrame:
+    """Adds ``is_visit`` (the page viewed), ``is_press`` (the button pressed) and
+    ``event_time`` (the time text parsed as UTC, with a space or T, else null).
+    The page and button default to the booking page and its Book Now button."""
     return clicks.withColumns({
-        "is_visit": (F.col("page_id") == F.lit(BOOKING_PAGE)) & is_yes("is_page_view"),
-        "is_press": (F.col("button_id") == F.lit(BOOK_NOW_BUTTON)) & is_yes("is_button_click"),
+        "is_visit": (F.col("page_id") == F.lit(page_id)) & is_yes("is_page_view"),
+        "is_press": (F.col("button_id") == F.lit(button_id)) & is_yes("is_button_click"),
         "event_time": parse_event_time("timestamp"),
     }).withColumns({
         "is_visit": F.coalesce("is_visit", F.lit(False)),
@@ -82,11 +83,18 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den)
 
 
-def booking_conversion(clicks: DataFrame) -> DataFrame:
-    """Per customer: booking-page visits, Book Now presses and presses per visit."""
-    rows = with_actions(clicks).where(F.col("customer_id").isNotNull())
-    agg = rows.groupBy("customer_id").agg(F.count_if("is_visit").alias("visits"),
-                                          F.count_if("is_press").alias("presses"))
+def booking_conversion(clicks: DataFrame, by: tuple[str, ...] = ("customer_id",), page_id: str = BOOKING_PAGE,
+                       button_id: str = BOOK_NOW_BUTTON) -> DataFrame:
+    """Visits of a page, presses of a button and presses per visit, per group.
+
+    By default per customer (rows without a customer id left out), for the booking
+    page and its Book Now button. ``by=()`` gives one row: the ratio of the totals.
+    The ratio is null without visits and may exceed 1.
+    """
+    rows = with_actions(clicks, page_id, button_id)
+    for key in by:
+        rows = rows.where(F.col(key).isNotNull())
+    agg = rows.groupBy(*by).agg(F.count_if("is_visit").alias("visits"), F.count_if("is_press").alias("presses"))
     return agg.withColumn("conversion_ratio", _ratio(F.col("presses"), F.col("visits")))
 
 

@@ -198,3 +198,13 @@ def test_sessions_chain_across_hour_buckets(spark):
     sessions = sorted(C.click_sessions(C.flatten_clickstream(_clicks(spark, values))).collect())
     assert [(r.session_start, r.session_end, r.events) for r in sessions] == [
         (times[0], times[4], 5), (times[5], times[5], 1)]
+
+
+def test_conversion_of_totals_and_other_pages(spark):
+    visit = '{"customer_id": 1, "page_id": "p", "is_page_view": "Yes", "timestamp": "2022-01-01 10:00:00"}'
+    press = '{"customer_id": 2, "button_id": "b", "is_button_click": "yes", "timestamp": "2022-01-01 10:00:00"}'
+    clicks = C.flatten_clickstream(_clicks(spark, [visit, visit, press]))
+    total = C.booking_conversion(clicks, by=(), page_id="p", button_id="b").collect()
+    assert [(r.visits, r.presses, r.conversion_ratio) for r in total] == [(2, 1, 0.5)]
+    default = C.booking_conversion(clicks).collect()
+    assert sorted((r.customer_id, r.visits, r.presses) for r in default) == [(1, 0, 0), (2, 0, 0)]
