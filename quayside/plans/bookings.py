@@ -159,10 +159,13 @@ def trip_duration_stats(typed: DataFrame) -> DataFrame:
     seconds = F.unix_seconds("drop_timestamp") - F.unix_seconds("pickup_timestamp")
     rows = typed.where(F.col("pickup_timestamp").isNotNull() & F.col("drop_timestamp").isNotNull()
                        & (F.col("drop_timestamp") >= F.col("pickup_timestamp")))
-    minutes = rows.select("trip_date", (seconds / F.lit(60.0)).alias("minutes"))
-    return minutes.groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"),
-                                            F.avg("minutes").alias("average_minutes"),
-                                            F.max("minutes").alias("max_minutes"))
+    durations = rows.select("trip_date", seconds.alias("seconds"))
+    agg = durations.groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"), F.sum("seconds").alias("__total"),
+                                             F.max("seconds").alias("__longest"))
+    # Whole seconds sum exactly, so the mean is the same whatever order tasks add them in.
+    return agg.select("trip_date", "trips",
+                      (F.col("__total").cast("double") / F.col("trips") / F.lit(60.0)).alias("average_minutes"),
+                      (F.col("__longest") / F.lit(60.0)).alias("max_minutes"))
 
 
 def booking_hour_heatmap(typed: DataFrame) -> DataFrame:
