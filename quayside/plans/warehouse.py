@@ -76,10 +76,7 @@ def dim_atm(tx: DataFrame, locations: DataFrame) -> DataFrame:
     An ATM that moved has one row per address. Keys follow the ATM number as text
     (``"10"`` before ``"2"``), then manufacturer, then location key.
     """
-    atms = tx.select("atm_id", "atm_manufacturer", *ATM_ADDRESS).distinct()
-    located = lookup_key(atms, locations, ADDRESS_TO_LOCATION, "location_id", "atm_location_id")
-    rows = located.select(F.col("atm_id").alias("atm_number"), "atm_manufacturer", "atm_location_id")
-    return with_dense_key(rows, "atm_id", ["atm_number", "atm_manufacturer", "atm_location_id"])
+    return with_dense_key(located_atms(tx, locations), "atm_id", ["atm_number", "atm_manufacturer", "atm_location_id"])
 
 
 def fact_atm_trans(tx: DataFrame, locations: DataFrame, card_types: DataFrame, dates: DataFrame,
@@ -225,13 +222,21 @@ def daily_volume(tx: DataFrame) -> DataFrame:
                                             _amount_sum().alias("total_amount"))
 
 
-def moved_atms(tx: DataFrame, atms: DataFrame) -> DataFrame:
+def located_atms(tx: DataFrame, locations: DataFrame) -> DataFrame:
+    """Distinct (ATM number, manufacturer, location key): the ATM dimension's rows before numbering."""
+    atms = tx.select("atm_id", "atm_manufacturer", *ATM_ADDRESS).distinct()
+    located = lookup_key(atms, locations, ADDRESS_TO_LOCATION, "location_id", "atm_location_id")
+    return located.select(F.col("atm_id").alias("atm_number"), "atm_manufacturer", "atm_location_id")
+
+
+def moved_atms(tx: DataFrame, locations: DataFrame) -> DataFrame:
     """ATMs seen at two or more addresses, with those addresses' location keys ascending.
 
-    The key lists come from the ATM dimension, which has one row per ATM and
-    address, so a list is as long as the ATM's number of addresses.
+    The key lists come from the distinct (ATM, address) rows, so a list is as long
+    as the ATM's number of addresses. Transactions are counted per ATM in a
+    separate partial aggregation and joined on the few moved ATMs.
     """
-    per_atm = atms.groupBy("atm_number", "atm_manufacturer").agg(
+    per_atm = located_atms(tx, locations).groupBy("atm_number", "atm_manufacturer").agg(
         F.count(F.lit(1)).alias("addresses"), F.sort_array(F.collect_list("atm_location_id")).alias("location_ids"))
     moved = per_atm.where(F.col("addresses") >= 2)
     counts = tx.groupBy(F.col("atm_id").alias("atm_number"), "atm_manufacturer").agg(
@@ -332,7 +337,7 @@ def run_star_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def run_moved_atms(spark: SparkSession, root: str) -> DataFrame:
     tx = load_transactions(spark, root)
-    return moved_atms(tx, dim_atm(tx, dim_location(tx)))
+    return moved_atms(tx, dim_location(tx))
 
 
 def _runner(analysis):

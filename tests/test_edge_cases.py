@@ -42,7 +42,7 @@ def test_identical_transactions_get_distinct_ids_and_moved_atm_has_two_rows(spar
     star = W.build_star(tx)
     assert sorted(r.trans_id for r in star.fact_atm_trans.collect()) == [1, 2, 3]
     assert star.dim_atm.count() == 2
-    moved = W.moved_atms(tx, star.dim_atm).collect()
+    moved = W.moved_atms(tx, star.dim_location).collect()
     assert len(moved) == 1 and moved[0].addresses == 2 and moved[0].transactions == 3
     report = {r.check: r.passed for r in W.star_reconciliation(tx, star).collect()}
     assert all(report.values()) and len(report) == 15
