@@ -48,8 +48,9 @@ def typed_bookings(extract: DataFrame) -> DataFrame:
     Times must be exactly ``yyyy-MM-dd HH:mm:ss`` with a valid date and are UTC.
     ``trip_date`` is the pickup date, so a ride past midnight counts on the day it began.
     """
-    distinct = extract.select(*BOOKING_COLUMNS).dropDuplicates(["booking_id"])
-    typed = distinct.select(*[_typed(c) for c in BOOKING_COLUMNS])
+    # Copies are identical, so typing before the dedup gives the same rows and
+    # shuffles numbers and times instead of their longer text.
+    typed = extract.select(*[_typed(c) for c in BOOKING_COLUMNS]).dropDuplicates(["booking_id"])
     return typed.withColumn("trip_date", F.to_date("pickup_timestamp"))
 
 
