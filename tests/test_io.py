@@ -13,7 +13,7 @@ from quayside.plans import warehouse as W
 from quayside.plans.bookings import typed_bookings
 from quayside.plans.rides_jobs import ingest_bookings, merge_into_bookings_table, publish_ride_tables, refresh_rides
 from quayside.plans.warehouse_jobs import export_star_csv, load_star, load_warehouse_tables
-from quayside.schemas import ATM_TRANSACTIONS, BOOKING_COLUMNS
+from quayside.schemas import ATM_TRANSACTIONS, BOOKING_COLUMNS, STAR_SCHEMAS
 from quayside.sources.files import read_csv_strings, read_csv_typed, write_csv
 from quayside.sources.jdbc import write_table
 from tests.test_edge_cases import atm_row
@@ -165,3 +165,20 @@ def test_publish_over_a_folder_left_by_an_earlier_session(spark):
     df.write.insertInto("left_behind_typed", overwrite=True)
     assert spark.table("left_behind_typed").count() == 2
     assert os.path.exists(os.path.join(warehouse, "left_behind", "part-old.txt"))
+
+
+def test_standalone_jobs_take_locations_as_arguments(spark, capsys):
+    from quayside.plans import rides_jobs, warehouse_jobs
+    extract = os.path.join(fresh(), "atm")
+    write_csv(_tricky_atm_rows(spark), extract)
+    out = fresh()
+    warehouse_jobs.main([extract, out, "--format", "csv"])
+    assert "fact_atm_trans" in capsys.readouterr().out
+    assert read_csv_typed(spark, os.path.join(out, "fact_atm_trans"), STAR_SCHEMAS["fact_atm_trans"]).count() == 4
+    bookings_extract = os.path.join(fresh(), "bookings")
+    write_csv(spark.createDataFrame(_booking_rows(5), ", ".join(f"{c} string" for c in BOOKING_COLUMNS)),
+              bookings_extract)
+    rides_out = fresh()
+    rides_jobs.main([bookings_extract, rides_out])
+    assert "total_bookings" in capsys.readouterr().out
+    assert os.path.isdir(os.path.join(rides_out, "daily_bookings"))
