@@ -208,3 +208,11 @@ def test_conversion_of_totals_and_other_pages(spark):
     assert [(r.visits, r.presses, r.conversion_ratio) for r in total] == [(2, 1, 0.5)]
     default = C.booking_conversion(clicks).collect()
     assert sorted((r.customer_id, r.visits, r.presses) for r in default) == [(1, 0, 0), (2, 0, 0)]
+
+
+def test_fact_keys_do_not_depend_on_input_partitioning(spark, data_dir):
+    import os
+    tx = W.load_transactions(spark, os.path.join(data_dir, "sf0.001"))
+    first = sorted(W.build_star(tx).fact_atm_trans.collect())
+    second = sorted(W.build_star(tx.repartition(7, "card_type")).fact_atm_trans.collect())
+    assert first == second and [r.trans_id for r in first] == list(range(1, len(first) + 1))
