@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_json_object(df: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
@@ -14,16 +14,18 @@ def with_json_object(df: DataFrame, text: str, schema: T.StructType, name: str)
 
     ``name`` holds the parsed struct and ``name + "_ok"`` whether the text was one
     well-formed JSON object. Null or empty text, cut-off JSON, arrays and bare
-    scalars are not objects. Field names match exactly and case-sensitively, so a
+    scalars are not objects, nor is an object followed by more text. All fields are
+    text, so that a value of the wrong type cannot spoil its neighbours. Field names match exactly and case-sensitively, so a
     schema may hold two names that differ only in case; the struct therefore gets
     positional field names ``f0, f1, ...`` in schema order, which keeps such names
     apart under case-insensitive analysis. Use :func:`field` to read one.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    positional = T.StructType([T.StructField(f"f{i}", f.dataType) for i, f in enumerate(with_corrupt.fields)])
-    parsed = F.from_json(F.col(text), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    out = df.select("*", F.inline(F.array(F.struct(parsed.cast(positional).alias(name)))))
-    return out.withColumn(name + "_ok", F.col(name).isNotNull() & F.col(name)[f"f{len(schema.fields)}"].isNull())
+    positional = T.StructType([T.StructField(f"f{i}", f.dataType) for i, f in enumerate(schema.fields)])
+    # As the only element of an array, the text must end where the object does.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), T.ArrayType(schema), STRICT)
+    alone = F.when(F.size(parsed) == 1, parsed[0])
+    out = df.select("*", F.inline(F.array(F.struct(alone.cast(positional).alias(name)))))
+    return out.withColumn(name + "_ok", F.col(name).isNotNull())
 
 
 def field(name: str, schema: T.StructType, field_name: str) -> Column:

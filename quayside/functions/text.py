@@ -19,3 +19,8 @@ def normalised(col: Column | str) -> Column:
 def is_yes(col: Column | str) -> Column:
     """True when a Yes/No flag says yes in any case and spacing; null and other text are false."""
     return F.coalesce(normalised(col) == F.lit("yes"), F.lit(False))
+
+
+def decimal_text(col: Column) -> Column:
+    """The text if it is a decimal number, else null: a cast alone also reads ``12d`` and ``NaN``."""
+    return F.when(col.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), col)

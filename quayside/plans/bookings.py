@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.text import normalised, strip_ws
+from quayside.functions.text import decimal_text, normalised, strip_ws
 from quayside.functions.time import parse_strict_timestamp
 from quayside.operators.ranking import top_n
 from quayside.schemas import BOOKING_COLUMNS
@@ -36,7 +36,7 @@ def _typed(name: str) -> Column:
     if name in _TIMES:
         return parse_strict_timestamp(text).alias(name)
     if name in _TYPES:
-        return text.try_cast(_TYPES[name]).alias(name)
+        return (decimal_text(text) if _TYPES[name] == "double" else text).try_cast(_TYPES[name]).alias(name)
     return F.col(name)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.json import field, with_json_object
-from quayside.functions.text import is_yes, normalised
+from quayside.functions.text import decimal_text, is_yes, normalised
 from quayside.functions.time import parse_event_time
 from quayside.operators.dedup import earliest_copy
 from quayside.session import use_utc
@@ -52,8 +52,8 @@ def flatten_clickstream(messages: DataFrame, keep: tuple[str, ...] = (), with_va
         text("customer_id").try_cast("int").alias("customer_id"),
         text("app_version").alias("app_version"),
         F.coalesce(text("OS_version"), text("os_version")).alias("OS_version"),
-        text("lat").try_cast("float").alias("lat"),
-        text("lon").try_cast("float").alias("lon"),
+        decimal_text(text("lat")).try_cast("float").alias("lat"),
+        decimal_text(text("lon")).try_cast("float").alias("lon"),
         text("page_id").alias("page_id"),
         text("button_id").alias("button_id"),
         text("is_button_click").alias("is_button_click"),

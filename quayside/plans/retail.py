@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,18 +31,32 @@ RETURN = "RETURN"
 INVOICE_BODY = T.StructType([
     T.StructField("invoice_no", T.StringType()), T.StructField("country", T.StringType()),
     T.StructField("timestamp", T.StringType()), T.StructField("type", T.StringType()),
-    T.StructField("items", T.ArrayType(INVOICE_ITEM)),
+    T.StructField("items", T.StringType()),
 ])
+# Items are read as text too, then typed one field at a time.
+ITEM_TEXTS = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in INVOICE_ITEM.fields]))
 INVOICE_COLUMNS = ["invoice_no", "country", "timestamp", "type", "items"]
 SUMMARY_COLUMNS = ["invoice_no", "country", "timestamp", "total_cost", "total_items", "is_order", "is_return"]
 
 
+def _typed_item(item: Column) -> Column:
+    """An item whose fields are each null if they cannot be read; 2.0 is a whole number, 2.5 is not."""
+    def typed(name: str, kind: T.DataType) -> Column:
+        if isinstance(kind, T.IntegerType):
+            exact = item[name].try_cast("decimal(20,4)")
+            return F.when(exact == F.floor(exact), exact.try_cast(kind))
+        return item[name].try_cast(kind)
+
+    return F.struct(*[typed(f.name, f.dataType).alias(f.name) for f in INVOICE_ITEM.fields])
+
+
 def parse_invoices(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decodes each message's JSON value into a typed invoice, one row per message.
 
     ``invoice_no`` is the text of the number (a JSON number or string), times are
     ``yyyy-MM-dd HH:mm:ss`` in UTC, unit prices are ``DECIMAL(18,4)``. A value that
-    is not one well-formed JSON object gives a row of nulls. ``keep`` names message
+    is not one well-formed JSON object gives a row of nulls; a field of the wrong type is
+    null and leaves the others as they are. ``keep`` names message
     columns (partition, offset, ...) to carry along.
     """
     parsed = with_json_object(messages, "value", INVOICE_BODY, "__inv")
@@ -52,7 +66,7 @@ def parse_invoices(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         field("__inv", INVOICE_BODY, "country").alias("country"),
         parse_strict_timestamp(field("__inv", INVOICE_BODY, "timestamp")).alias("timestamp"),
         field("__inv", INVOICE_BODY, "type").alias("type"),
-        field("__inv", INVOICE_BODY, "items").alias("items"),
+        F.transform(F.from_json(field("__inv", INVOICE_BODY, "items"), ITEM_TEXTS), _typed_item).alias("items"),
     )
 
 
@@ -74,8 +88,9 @@ def total_cost(items: str = "items", type_col: str = "type"):
 
 
 def total_items(items: str = "items"):
-    """Sum of quantities, positive for returns too; 0 for no items; null if any quantity is."""
-    return F.aggregate(F.col(items), F.lit(0), lambda acc, x: acc + x["quantity"])
+    """Sum of quantities, positive for returns too; 0 for no items; null if any quantity is,
+    or if the sum exceeds the integer range."""
+    return F.aggregate(F.col(items), F.lit(0), lambda acc, x: F.try_add(acc, x["quantity"]))
 
 
 def flag(type_col: str, value: str):
