@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces packed together. Each group leaves about one sequence unfilled.
 GROUP_PIECES = 8192
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 
 
 class _WordIds(dict):
@@ -33,7 +34,14 @@ class _WordIds(dict):
         self._tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        # The tokenizer splits letters from marks and ignores case, so the plain word's ids serve here too.
+        plain = word.rstrip(string.punctuation)
+        if plain != word and plain.isalpha():
+            ids = self[plain] + self[word[len(plain):]]
+        elif word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[word] = ids
