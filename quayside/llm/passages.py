@@ -194,20 +194,25 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     it repeats and in the text it is held against (``text_key = source_key``), which is
     the one with the smallest key among those that share a seed.
     """
-    return _spans(documents, Scratch(documents.sparkSession, "passages"))[0]
+    scratch = Scratch(documents.sparkSession, "passages")
+    return _spans(documents, *_pairs(documents, scratch), scratch)
 
 
-def _spans(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _pairs(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Distinct texts, pairs of them that share a seed, and the keys in any pair."""
     texts = scratch.save("texts", with_text_key(documents).select("text_key", "doc_id", "text").mapInArrow(
         _seeds, "text_key long, doc_id long, words long, seeds array<long>").groupBy("text_key").agg(
         F.min("doc_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"), F.first("words").alias("words"),
         F.first("seeds").alias("seeds")))
     pairs = pairs_by_shared_values(texts, "seeds", ("low",), scratch)
-    paired = pairs.select("text_key").union(pairs.select("other_key")).distinct()
+    return texts, pairs, pairs.select("text_key").union(pairs.select("other_key")).distinct()
+
+
+def _spans(documents: DataFrame, texts: DataFrame, pairs: DataFrame, paired: DataFrame, scratch: Scratch) -> DataFrame:
     bodies = scratch.save("bodies", fetch_texts(documents, texts.join(paired, "text_key")))
     spans = scratch.save("spans", pair_texts(pairs, bodies).mapInArrow(_align_pairs, _SPANS).distinct())
     scratch.drop("pairs", "bodies")
-    return spans, texts
+    return spans
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -220,7 +225,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     Repeats within a single document do not count, and null or shorter texts have none.
     """
     scratch = Scratch(documents.sparkSession, "repeated-passages")
-    spans, texts = _spans(documents, scratch)
+    texts, pairs, paired = _pairs(documents, scratch)
+    spans = _spans(documents, texts, pairs, paired, scratch)
     sources = texts.select(F.col("text_key").alias("source_key"), F.col("keeper_id").alias("source_id"))
     found = spans.join(sources, "source_key").withColumn("whole", F.lit(False))
     lengths = with_text_key(documents).select("doc_id", "text_key", F.length("text").cast("long").alias("length"))
@@ -235,15 +241,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
+        texts, left = [], []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
             kept, at = [], 0
             for span in sorted(spans or [], key=lambda s: (s["start"], s["end"])):
                 kept.append(text[at:max(at, span["start"])])
                 at = max(at, span["end"])
-            texts.append("".join([*kept, text[at:]]) if spans else text)
+            texts.append("".join([*kept, text[at:]]))
+            left.append(not spans or any(map(str.isalnum, texts[-1])))
         rest = batch.drop_columns(["_spans"])
-        yield rest.set_column(rest.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        yield rest.set_column(rest.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).filter(pa.array(left, pa.bool_()))
 
 
 def cut_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -253,15 +260,20 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
     document without a word left is dropped; ``n_chars``, where present, is set anew.
     """
     scratch = Scratch(documents.sparkSession, "cut-passages")
-    spans, _ = _spans(documents, scratch)
+    texts, pairs, paired = _pairs(documents, scratch)
+    # Whole texts are shuffled once, to set apart the documents that share a seed; all later steps read only those.
+    keyed = documents.withColumn("text_key", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
+    marked = scratch.save("marked", keyed.join(paired.withColumn("_shares", F.lit(True)), "text_key", "left"))
+    sharing = marked.where("_shares").drop("_shares")
+    spans = _spans(sharing, texts, pairs, paired, scratch)
     cuts = scratch.save("cuts", spans.where("text_key != source_key").groupBy("text_key").agg(
         F.collect_set(F.struct("start", "end")).alias("_spans")))
-    keyed = documents.withColumn("text_key", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
-    touched = keyed.join(cuts, "text_key").drop("text_key")
-    cut = touched.mapInArrow(_cut, touched.drop("_spans").schema).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    scratch.drop("texts", "spans")
+    joined = sharing.join(cuts, "text_key", "left").drop("text_key")
+    cut = joined.mapInArrow(_cut, joined.drop("_spans").schema)
     if "n_chars" in documents.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return keyed.join(cuts, "text_key", "left_anti").drop("text_key").unionByName(cut)
+    return marked.where("_shares is null").drop("text_key", "_shares").unionByName(cut)
 
 
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
