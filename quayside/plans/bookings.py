@@ -308,8 +308,7 @@ run_bookings_by_currency_month = _runner(bookings_by_currency_month)
 def run_bookings_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The bookings snapshot (one row per booking id) with all change records applied."""
     use_utc(spark)
-    snapshot = read_table(spark, root, "bookings").dropDuplicates(["booking_id"])
-    return apply_booking_changes(snapshot, read_table(spark, root, "booking_updates"))
+    return apply_booking_changes(read_table(spark, root, "bookings"), read_table(spark, root, "booking_updates"))
 
 
 def run_daily_bookings_current(spark: SparkSession, root: str) -> DataFrame:

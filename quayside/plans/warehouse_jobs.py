@@ -30,7 +30,8 @@ def _counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def load_star(spark: SparkSession, extract: str | DataFrame, out_root: str, fmt: str = "parquet") -> DataFrame:
+def load_star(spark: SparkSession, extract: str | DataFrame, out_root: str, fmt: str = "parquet",
+              line_breaks_in_fields: bool = False) -> DataFrame:
     """The whole warehouse job.
 
     Reads the extract (a headerless CSV folder, by the declared 34-column schema,
@@ -39,9 +40,11 @@ def load_star(spark: SparkSession, extract: str | DataFrame, out_root: str, fmt:
     reconciliation report to ``out_root/star_reconciliation``, and returns
     ``table_name, row_count`` counted from the written tables. The dimensions are
     materialised once, so the fact's keys are those written in the dimensions.
+    ``line_breaks_in_fields`` is for extracts whose quoted fields hold line breaks; their
+    files cannot be split.
     """
     use_utc(spark)
-    tx = read_csv_typed(spark, extract, ATM_TRANSACTIONS) if isinstance(extract, str) else extract
+    tx = read_csv_typed(spark, extract, ATM_TRANSACTIONS, line_breaks_in_fields=line_breaks_in_fields) if isinstance(extract, str) else extract
     star = build_star(tx)
     tables = _ordered(star)
     for name, df in tables.items():
@@ -51,7 +54,7 @@ def load_star(spark: SparkSession, extract: str | DataFrame, out_root: str, fmt:
         else:
             df.write.mode("overwrite").format(fmt).save(path)
     star_reconciliation(tx, star).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/star_reconciliation")
-    written = {name: (read_csv_typed(spark, f"{out_root.rstrip('/')}/{name}", STAR_SCHEMAS[name]) if fmt == "csv"
+    written = {name: (read_csv_typed(spark, f"{out_root.rstrip('/')}/{name}", STAR_SCHEMAS[name], line_breaks_in_fields=True) if fmt == "csv"
                       else spark.read.format(fmt).load(f"{out_root.rstrip('/')}/{name}")) for name in tables}
     return _counts(written)
 
@@ -74,7 +77,7 @@ def export_star_csv(star: Star, root: str, single_file: bool = False) -> DataFra
     for name, df in _ordered(star).items():
         path = f"{root.rstrip('/')}/{name}"
         write_csv(df, path, single_file=single_file)
-        back = read_csv_typed(spark, path, STAR_SCHEMAS[name])
+        back = read_csv_typed(spark, path, STAR_SCHEMAS[name], line_breaks_in_fields=True)
         a, b = _comparable(df), _comparable(back)
         differing = a.exceptAll(b).unionByName(b.exceptAll(a))
         sides = (df.select(F.lit(1).alias("side")).unionByName(back.select(F.lit(2).alias("side")))
@@ -102,7 +105,7 @@ def load_warehouse_tables(spark: SparkSession, csv_root: str, database: str | No
     for name, schema in STAR_SCHEMAS.items():
         table = f"{prefix}{name}"
         create_table(spark, table, _ddl(schema))
-        read_csv_typed(spark, f"{csv_root.rstrip('/')}/{name}", schema).write.insertInto(table, overwrite=True)
+        read_csv_typed(spark, f"{csv_root.rstrip('/')}/{name}", schema, line_breaks_in_fields=True).write.insertInto(table, overwrite=True)
         rows.append(spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit(len(schema.fields)).alias("column_count"), "row_count"))
     out = rows[0]
@@ -129,10 +132,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("extract")
     parser.add_argument("out_root")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--line-breaks-in-fields", action="store_true")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
-    load_star(spark, args.extract, args.out_root, args.format).show(truncate=False)
+    load_star(spark, args.extract, args.out_root, args.format, args.line_breaks_in_fields).show(truncate=False)
 
 
 if __name__ == "__main__":

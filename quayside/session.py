@@ -9,14 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "quayside", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "quayside", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, no UI."""
+    """A session configured the way the jobs expect: UTC, adaptive execution, no UI.
+
+    The number of shuffle partitions stays as the cluster sets it unless one is given.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -24,6 +26,8 @@ def build_session(master: str = "local[*]", app_name: str = "quayside", shuffle_
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -36,7 +36,7 @@ def test_csv_round_trip_keeps_text(spark):
     df = _tricky_atm_rows(spark)
     path = os.path.join(fresh(), "extract")
     write_csv(df.repartition(3), path)
-    back = read_csv_typed(spark, path, ATM_TRANSACTIONS)
+    back = read_csv_typed(spark, path, ATM_TRANSACTIONS, line_breaks_in_fields=True)
     def norm(rows):
         return sorted(tuple("" if v is None and isinstance(v, (str, type(None))) and i in text else v
                             for i, v in enumerate(r)) for r in rows)
@@ -74,7 +74,7 @@ def test_star_load_job_keys_agree_across_tables(spark):
     extract = os.path.join(fresh(), "extract")
     write_csv(_tricky_atm_rows(spark), extract)
     out = fresh()
-    counts = {r.table_name: r.row_count for r in load_star(spark, extract, out).collect()}
+    counts = {r.table_name: r.row_count for r in load_star(spark, extract, out, line_breaks_in_fields=True).collect()}
     assert counts["fact_atm_trans"] == 4
     fact = spark.read.parquet(os.path.join(out, "fact_atm_trans"))
     for dim, key, fk in [("dim_atm", "atm_id", "atm_id"), ("dim_location", "location_id", "weather_loc_id"),
@@ -172,9 +172,10 @@ def test_standalone_jobs_take_locations_as_arguments(spark, capsys):
     extract = os.path.join(fresh(), "atm")
     write_csv(_tricky_atm_rows(spark), extract)
     out = fresh()
-    warehouse_jobs.main([extract, out, "--format", "csv"])
+    warehouse_jobs.main([extract, out, "--format", "csv", "--line-breaks-in-fields"])
     assert "fact_atm_trans" in capsys.readouterr().out
-    assert read_csv_typed(spark, os.path.join(out, "fact_atm_trans"), STAR_SCHEMAS["fact_atm_trans"]).count() == 4
+    assert read_csv_typed(spark, os.path.join(out, "fact_atm_trans"), STAR_SCHEMAS["fact_atm_trans"],
+                          line_breaks_in_fields=True).count() == 4
     bookings_extract = os.path.join(fresh(), "bookings")
     write_csv(spark.createDataFrame(_booking_rows(5), ", ".join(f"{c} string" for c in BOOKING_COLUMNS)),
               bookings_extract)
@@ -182,3 +183,16 @@ def test_standalone_jobs_take_locations_as_arguments(spark, capsys):
     rides_jobs.main([bookings_extract, rides_out])
     assert "total_bookings" in capsys.readouterr().out
     assert os.path.isdir(os.path.join(rides_out, "daily_bookings"))
+
+
+def test_a_large_csv_file_is_read_in_parts(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "csv")
+    write_csv(spark.range(200_000).selectExpr("id", "repeat('x', 20) AS text"), path, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        read = read_csv_strings(spark, path, ["id", "text"])
+        assert read.rdd.getNumPartitions() > 1 and read.count() == 200_000
+        assert read_csv_strings(spark, path, ["id", "text"], line_breaks_in_fields=True).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
