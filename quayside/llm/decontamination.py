@@ -78,8 +78,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
     found = Scratch(documents.sparkSession, "contaminated").save(
         "texts", find_contamination(documents, benchmark).select("text_key").distinct())
-    keyed = documents.withColumn("_key", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
-    return keyed.join(found, keyed["_key"] == found["text_key"], "left_anti").drop("_key")
+    held = documents.select(F.struct("*").alias("row"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key"))
+    return held.join(found, "text_key", "left_anti").select("row.*")
 
 
 def run_find_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.samples import is_held_out, labelled_sample
+from quayside.llm.texts import unused_name
 from quayside.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -149,25 +151,18 @@ def train_on_documents(documents: DataFrame, per_language: int = TRAINING_DOCUME
     return network
 
 
-def _identify(network: ByteNetwork | None, keep_text: bool):
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lettered = batch.column("_lettered").to_numpy(zero_copy_only=False) & (network is not None)
-            known = iter(network.identify([text.as_buffer() for text in batch.column("text").filter(pa.array(lettered))]) if lettered.any() else ())
-            found = [next(known) if known_text else (UNKNOWN, 0.0) for known_text in lettered]
-            rest = batch.drop_columns(["_lettered"] if keep_text else ["_lettered", "text"])
-            names, scores = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [*rest.schema.names, "_language", "_score"])
+def _answers(network: ByteNetwork | None, texts: pa.Array, lettered: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The language and its score for each text; only texts with a letter are classified."""
+    if network is None:
+        lettered = pa.array([False] * len(texts), pa.bool_())
+    known = texts.filter(lettered)
+    found = iter(network.identify([text.as_buffer() for text in known]) if len(known) else ())
+    answers = [next(found) if has_letter else (UNKNOWN, 0.0) for has_letter in lettered.to_pylist()]
+    return pa.array([name for name, _ in answers], pa.string()), pa.array([float(score) for _, score in answers], pa.float64())
 
-    return identify
 
-
-def _with_language(documents: DataFrame, network: ByteNetwork | None, keep_text: bool) -> DataFrame:
-    lettered = documents.withColumn("_lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    kept = documents if keep_text else documents.drop("text")
-    schema = kept.withColumns({"_language": F.lit(""), "_score": F.lit(0.0)}).schema
-    return lettered.mapInArrow(_identify(network, keep_text), schema)
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
 def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:
@@ -176,14 +171,24 @@ def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> Dat
     The whole text is classified, in windows of 256 bytes. ``lang_pred`` is ``und``, with
     score 0, where a text is null or has no letter, or where nothing could be learned.
     """
-    found = _with_language(documents.select("doc_id", "text"), network, keep_text=False)
-    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("_language").alias("lang_pred"), F.col("_score").alias("score"))
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, held_out, text, lettered = batch.columns
+            yield pa.RecordBatch.from_arrays([doc_id, held_out, *_answers(network, text, lettered)], ["doc_id", "held_out", "lang_pred", "score"])
+
+    return documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "text", _has_letter()).mapInArrow(
+        identify, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, lang_pred string, score double")
 
 
 def keep_identified(documents: DataFrame, network: ByteNetwork | None, least_score: float = LEAST_SCORE) -> DataFrame:
     """The documents whose language is known with a score of at least ``least_score``."""
-    found = _with_language(documents, network, keep_text=True)
-    return found.where((F.col("_language") != UNKNOWN) & (F.col("_score") >= least_score)).drop("_language", "_score")
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.select(list(range(batch.num_columns - 1)))
+            names, scores = _answers(network, own.column("text"), batch.column(batch.num_columns - 1))
+            yield own.filter(pc.and_(pc.not_equal(names, UNKNOWN), pc.greater_equal(scores, least_score)))
+
+    return documents.select("*", _has_letter().alias(unused_name(documents))).mapInArrow(keep, documents.schema)
 
 
 def run_identify_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.scratch import Scratch
-from quayside.llm.texts import fetch_texts, pair_texts, pairs_by_shared_values, with_text_key
+from quayside.llm.texts import fetch_texts, pair_texts, pairs_by_shared_values, unused_name, with_text_key
 from quayside.llm.words import as_long, hash_words, label_occurrences, shingles
 from quayside.sources.tables import read_table
 
@@ -241,15 +241,15 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        rest, held = batch.select(list(range(batch.num_columns - 1))), batch.column(batch.num_columns - 1)
         texts, left = [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
+        for text, spans in zip(rest.column("text").to_pylist(), held.to_pylist(), strict=True):
             kept, at = [], 0
             for span in sorted(spans or [], key=lambda s: (s["start"], s["end"])):
                 kept.append(text[at:max(at, span["start"])])
                 at = max(at, span["end"])
             texts.append("".join([*kept, text[at:]]))
             left.append(not spans or any(map(str.isalnum, texts[-1])))
-        rest = batch.drop_columns(["_spans"])
         yield rest.set_column(rest.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).filter(pa.array(left, pa.bool_()))
 
 
@@ -262,18 +262,17 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "cut-passages")
     texts, pairs, paired = _pairs(documents, scratch)
     # Whole texts are shuffled once, to set apart the documents that share a seed; all later steps read only those.
-    keyed = documents.withColumn("text_key", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
-    marked = scratch.save("marked", keyed.join(paired.withColumn("_shares", F.lit(True)), "text_key", "left"))
-    sharing = marked.where("_shares").drop("_shares")
-    spans = _spans(sharing, texts, pairs, paired, scratch)
+    held = documents.select(F.struct("*").alias("row"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key"))
+    marked = scratch.save("marked", held.join(paired.withColumn("shares", F.lit(True)), "text_key", "left"))
+    sharing = marked.where("shares")
+    spans = _spans(sharing.select("row.*"), texts, pairs, paired, scratch)
     cuts = scratch.save("cuts", spans.where("text_key != source_key").groupBy("text_key").agg(
-        F.collect_set(F.struct("start", "end")).alias("_spans")))
+        F.collect_set(F.struct("start", "end")).alias("spans")))
     scratch.drop("texts", "spans")
-    joined = sharing.join(cuts, "text_key", "left").drop("text_key")
-    cut = joined.mapInArrow(_cut, joined.drop("_spans").schema)
+    cut = sharing.join(cuts, "text_key", "left").select("row.*", F.col("spans").alias(unused_name(documents))).mapInArrow(_cut, documents.schema)
     if "n_chars" in documents.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return marked.where("_shares is null").drop("text_key", "_shares").unionByName(cut)
+    return marked.where("shares is null").select("row.*").unionByName(cut)
 
 
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,11 @@ def with_text_key(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
 
+def unused_name(table: DataFrame) -> str:
+    """A column name that ``table`` does not have."""
+    return "_" * (1 + max(map(len, table.columns)))
+
+
 def fetch_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``text_key, text`` for each row of ``wanted`` (``text_key, keeper_id``), once per key.
 
