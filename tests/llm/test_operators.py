@@ -29,7 +29,7 @@ def test_near_duplicates_share_a_class(spark):
     docs = spark.createDataFrame([*rows(" ".join(a), " ".join(near), " ".join(b), " ".join(b), None, None, "", "one two"), (0, " ".join(a), "en", "")], DOCUMENT)
     classes = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert classes == {0: (0, 3), 1: (0, 3), 2: (2, 2), 3: (2, 2), 4: (4, 1), 5: (5, 1), 6: (6, 1), 7: (7, 1)}
-    kept = near_duplicates.drop_near_duplicates(docs.drop("_key"))
+    kept = near_duplicates.drop_near_duplicates(docs)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4, 5, 6, 7]
 
 
@@ -53,7 +53,7 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     items = spark.createDataFrame([(1, " ".join(item).upper()), (2, None), (3, ""), (4, " ".join(words(10, 30)))], "item_id long, text string")
     found = decontamination.find_contamination(docs, items).collect()
     assert [(r.doc_id, r.item_id, r.containment) for r in found] == [(0, 1, 1.0)]
-    assert decontamination.drop_contaminated(docs.drop("_key"), items).count() == 4
+    assert decontamination.drop_contaminated(docs, items).count() == 4
     assert decontamination.find_contamination(docs, items.limit(0)).count() == 0
 
 
@@ -126,6 +126,18 @@ def test_languages_of_held_out_documents(spark, tables):
     odd = spark.createDataFrame(rows(None, "", "12 !"), DOCUMENT)
     assert {(r.lang_pred, r.score) for r in language.identify_languages(odd, network).collect()} == {("und", 0.0)}
     assert language.train_on_documents(odd.limit(0)) is None
+    assert language.keep_identified(odd, network).isEmpty() and language.keep_identified(odd, None).isEmpty()
+
+
+def test_filters_keep_columns_named_like_their_own(spark, tables):
+    own = ["text_key", "shares", "spans", "row", "held_key", "_lettered", "is_kept"]
+    docs = tables["documents"].limit(40).withColumns({name: F.lit(name) for name in own})
+    network = language.train_on_documents(tables["documents"], 20)
+    items = spark.createDataFrame([(1, "none of the documents has these words")], "item_id long, text string")
+    for kept in (language.keep_identified(docs, network), near_duplicates.drop_near_duplicates(docs),
+                 passages.cut_repeated_passages(docs), decontamination.drop_contaminated(docs, items)):
+        assert kept.columns == docs.columns and not kept.isEmpty()
+        assert kept.select(*own).distinct().collect() == [tuple(own)]
 
 
 def test_quality_of_held_out_documents(spark, tables):
