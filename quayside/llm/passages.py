@@ -198,20 +198,20 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return _spans(documents, *_pairs(documents, scratch), scratch)
 
 
-def _pairs(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Distinct texts, pairs of them that share a seed, and the keys in any pair."""
+def _pairs(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Distinct texts, and pairs of them that share a seed."""
     texts = scratch.save("texts", with_text_key(documents).select("text_key", "doc_id", "text").mapInArrow(
         _seeds, "text_key long, doc_id long, words long, seeds array<long>").groupBy("text_key").agg(
         F.min("doc_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"), F.first("words").alias("words"),
         F.first("seeds").alias("seeds")))
-    pairs = pairs_by_shared_values(texts, "seeds", ("low",), scratch)
-    return texts, pairs, pairs.select("text_key").union(pairs.select("other_key")).distinct()
+    return texts, pairs_by_shared_values(texts, "seeds", ("low",), scratch)
 
 
-def _spans(documents: DataFrame, texts: DataFrame, pairs: DataFrame, paired: DataFrame, scratch: Scratch) -> DataFrame:
-    bodies = scratch.save("bodies", fetch_texts(documents, texts.join(paired, "text_key")))
+def _spans(documents: DataFrame, texts: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    paired = pairs.select("text_key").union(pairs.select("other_key")).distinct()
+    bodies = scratch.save("bodies", fetch_texts(documents, texts.join(paired, "text_key"), scratch))
     spans = scratch.save("spans", pair_texts(pairs, bodies).mapInArrow(_align_pairs, _SPANS).distinct())
-    scratch.drop("pairs", "bodies")
+    scratch.drop("pairs", "wanted", "bodies")
     return spans
 
 
@@ -225,8 +225,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     Repeats within a single document do not count, and null or shorter texts have none.
     """
     scratch = Scratch(documents.sparkSession, "repeated-passages")
-    texts, pairs, paired = _pairs(documents, scratch)
-    spans = _spans(documents, texts, pairs, paired, scratch)
+    texts, pairs = _pairs(documents, scratch)
+    spans = _spans(documents, texts, pairs, scratch)
     sources = texts.select(F.col("text_key").alias("source_key"), F.col("keeper_id").alias("source_id"))
     found = spans.join(sources, "source_key").withColumn("whole", F.lit(False))
     lengths = with_text_key(documents).select("doc_id", "text_key", F.length("text").cast("long").alias("length"))
@@ -244,12 +244,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, held = batch.select(list(range(batch.num_columns - 1))), batch.column(batch.num_columns - 1)
         texts, left = [], []
         for text, spans in zip(rest.column("text").to_pylist(), held.to_pylist(), strict=True):
-            kept, at = [], 0
-            for span in sorted(spans or [], key=lambda s: (s["start"], s["end"])):
-                kept.append(text[at:max(at, span["start"])])
-                at = max(at, span["end"])
-            texts.append("".join([*kept, text[at:]]))
-            left.append(not spans or any(map(str.isalnum, texts[-1])))
+            if spans:
+                kept, at = [], 0
+                for span in sorted(spans, key=lambda s: (s["start"], s["end"])):
+                    kept.append(text[at:max(at, span["start"])])
+                    at = max(at, span["end"])
+                text = "".join([*kept, text[at:]])
+            texts.append(text)
+            left.append(not spans or any(map(str.isalnum, text)))
         yield rest.set_column(rest.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).filter(pa.array(left, pa.bool_()))
 
 
@@ -260,19 +262,15 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
     document without a word left is dropped; ``n_chars``, where present, is set anew.
     """
     scratch = Scratch(documents.sparkSession, "cut-passages")
-    texts, pairs, paired = _pairs(documents, scratch)
-    # Whole texts are shuffled once, to set apart the documents that share a seed; all later steps read only those.
-    held = documents.select(F.struct("*").alias("row"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key"))
-    marked = scratch.save("marked", held.join(paired.withColumn("shares", F.lit(True)), "text_key", "left"))
-    sharing = marked.where("shares")
-    spans = _spans(sharing.select("row.*"), texts, pairs, paired, scratch)
+    spans = _spans(documents, *_pairs(documents, scratch), scratch)
     cuts = scratch.save("cuts", spans.where("text_key != source_key").groupBy("text_key").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")))
     scratch.drop("texts", "spans")
-    cut = sharing.join(cuts, "text_key", "left").select("row.*", F.col("spans").alias(unused_name(documents))).mapInArrow(_cut, documents.schema)
+    held = documents.select(F.struct("*").alias("row"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key"))
+    cut = held.join(cuts, "text_key", "left").select("row.*", F.col("spans").alias(unused_name(documents))).mapInArrow(_cut, documents.schema)
     if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return marked.where("shares is null").select("row.*").unionByName(cut)
+        cut = cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(documents.schema["n_chars"].dataType))
+    return cut
 
 
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

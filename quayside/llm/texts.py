@@ -22,15 +22,16 @@ def unused_name(table: DataFrame) -> str:
     return "_" * (1 + max(map(len, table.columns)))
 
 
-def fetch_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def fetch_texts(documents: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     """``text_key, text`` for each row of ``wanted`` (``text_key, keeper_id``), once per key.
 
     ``keeper_id`` names one document that holds the text, so that a text with very many
     copies is not read from all of them; repeated rows of that document are reduced
-    before they are shuffled.
+    before they are shuffled. The wanted keys are written first: with their true size
+    known, a short list is sent to the texts, and only a long one makes all texts move.
     """
     held = with_text_key(documents).alias("held")
-    wanted = wanted.select("text_key", "keeper_id").alias("wanted")
+    wanted = scratch.save("wanted", wanted.select("text_key", "keeper_id")).alias("wanted")
     same = (F.col("held.text_key") == F.col("wanted.text_key")) & F.col("held.doc_id").eqNullSafe(F.col("wanted.keeper_id"))
     return held.join(wanted, same, "left_semi").select("text_key", "text").dropDuplicates(["text_key"])
 
