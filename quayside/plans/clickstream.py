@@ -278,6 +278,13 @@ def run_clickstream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(_messages(spark, root))
 
 
+def run_store_validated(spark: SparkSession, root: str, valid_path: str | None = None) -> DataFrame:
+    """Separates the messages under ``root``: usable rows to ``valid_path`` (a new folder in the
+    checkpoint area when not given), the others to the table ``clickstream_quarantine``."""
+    from quayside.session import work_dir
+    return store_validated(_messages(spark, root), valid_path or work_dir(spark, "valid-clicks", create=False), "clickstream_quarantine")
+
+
 def run_customer_360(spark: SparkSession, root: str) -> DataFrame:
     from quayside.plans.bookings import customer_360, load_typed_bookings
     return customer_360(load_typed_bookings(spark, root), with_actions(load_clickstream(spark, root)))

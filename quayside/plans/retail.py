@@ -388,3 +388,8 @@ def store_late_invoices(messages: DataFrame, table: str, allowance_seconds: int
 
     publish_table(late_invoices(messages, allowance_seconds), table)
     return messages.sparkSession.table(table)
+
+
+def run_store_late_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """The late invoices under ``root``, kept in the table ``late_invoices``."""
+    return store_late_invoices(_messages(spark, root), "late_invoices")
