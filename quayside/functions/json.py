@@ -23,8 +23,9 @@ def with_json_object(df: DataFrame, text: str, schema: T.StructType, name: str)
     positional = T.StructType([T.StructField(f"f{i}", f.dataType) for i, f in enumerate(schema.fields)])
     # As the only element of an array, the text must end where the object does.
     parsed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), T.ArrayType(schema), STRICT)
-    alone = F.when(F.size(parsed) == 1, parsed[0])
-    out = df.select("*", F.inline(F.array(F.struct(alone.cast(positional).alias(name)))))
+    # Naming the parsed array in a lambda keeps it from being parsed again for each use.
+    alone = F.transform(F.array(parsed), lambda found: F.struct(F.when(F.size(found) == 1, found[0]).cast(positional).alias(name)))
+    out = df.select("*", F.inline(alone))
     return out.withColumn(name + "_ok", F.col(name).isNotNull())
 
 

@@ -182,31 +182,20 @@ def formatted_kpis(kpis: DataFrame) -> DataFrame:
 def country_reconciliation(summary: DataFrame, size: str = "1 minute") -> DataFrame:
     """Checks, per window, that the per-country KPIs add up to the global KPIs.
 
-    One ``rollup(window, country)`` over the summary rows yields both the global
-    aggregate of each window and the aggregate of each (window, country) in a
-    single scan and shuffle; the country rows are then summed per window and set
-    against the global row. Counts are compared as integers and sales as exact
-    decimal sums, so rounding can neither hide nor fake a difference.
+    Both sides are the aggregates that :func:`kpis_by_time` and :func:`kpis_by_time_country`
+    publish, computed apart, so an error in either shows. Counts are compared as integers
+    and sales as exact decimal sums, so rounding can neither hide nor fake a difference. A
+    window that only one side has does not pass.
     """
-    rows = summary.where(F.col("timestamp").isNotNull())
-    rolled = rows.rollup(F.window("timestamp", size).alias("w"), "country").agg(
-        F.grouping("country").alias("__global"), F.count("invoice_no").alias("opm"),
-        F.sum("total_cost").alias("sales"), F.sum("is_return").alias("ret"))
-    per_window = rolled.where(F.col("w").isNotNull()).groupBy("w").agg(
-        F.sum(F.when(F.col("__global") == 1, F.col("opm"))).alias("opm_global"),
-        F.sum(F.when(F.col("__global") == 0, F.col("opm"))).alias("opm_countries"),
-        F.sum(F.when(F.col("__global") == 1, F.col("sales"))).alias("__sg"),
-        F.sum(F.when(F.col("__global") == 0, F.col("sales"))).alias("__sc"),
-        F.sum(F.when(F.col("__global") == 1, F.col("ret"))).alias("returns_global"),
-        F.sum(F.when(F.col("__global") == 0, F.col("ret"))).alias("returns_countries"))
-    return per_window.select(
-        F.col("w.start").alias("window_start"),
-        F.col("opm_global").cast("bigint").alias("opm_global"),
-        F.col("opm_countries").cast("bigint").alias("opm_countries"),
-        F.col("__sg").cast("double").alias("sales_global"),
-        F.col("__sc").cast("double").alias("sales_countries"),
-        F.col("returns_global").cast("bigint").alias("returns_global"),
-        F.col("returns_countries").cast("bigint").alias("returns_countries"),
+    start = F.col("window.start").alias("window_start")
+    whole = _kpi_aggregates(summary, [], size).select(
+        start, F.col("OPM").alias("opm_global"), F.col("__sales").alias("__sg"), F.col("__returns").alias("returns_global"))
+    countries = _kpi_aggregates(summary, ["country"], size).groupBy(start).agg(
+        F.sum("OPM").alias("opm_countries"), F.sum("__sales").alias("__sc"), F.sum("__returns").alias("returns_countries"))
+    return whole.join(countries, "window_start", "full").select(
+        "window_start", "opm_global", "opm_countries",
+        F.col("__sg").cast("double").alias("sales_global"), F.col("__sc").cast("double").alias("sales_countries"),
+        "returns_global", "returns_countries",
         (F.coalesce(F.col("opm_global") == F.col("opm_countries"), F.lit(False))
          & F.coalesce(F.col("returns_global") == F.col("returns_countries"), F.lit(False))
          & F.col("__sg").eqNullSafe(F.col("__sc"))).alias("passed"),

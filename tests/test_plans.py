@@ -50,8 +50,3 @@ def test_small_dimensions_are_broadcast_to_the_fact(spark, data_dir):
     fact.write.format("noop").mode("overwrite").save()
     text = plan(fact)
     assert text.count("BroadcastHashJoin") >= 4 and "SortMergeJoin" not in text, text
-
-
-def test_kpi_reconciliation_scans_the_messages_once(spark, data_dir):
-    text = plan(retail.run_kpi_country_reconciliation(spark, os.path.join(data_dir, "sf0.001")))
-    assert text.count("FileScan") == 1 and "Expand" in text, text
