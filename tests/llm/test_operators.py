@@ -33,6 +33,17 @@ def test_near_duplicates_share_a_class(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4, 5, 6, 7]
 
 
+def test_copies_edited_apart_join_their_original(spark):
+    original, copies = words(20, 404), []
+    for i in range(40):
+        copy = list(original)
+        for at in random.Random(i).sample(range(5, 395, 6), 8):
+            copy[at] = f"edit{i}"
+        copies.append(" ".join(copy))
+    docs = spark.createDataFrame(rows(" ".join(original), *copies), DOCUMENT)
+    assert {(r.class_id, r.class_size) for r in near_duplicates.near_duplicate_classes(docs).collect()} == {(0, 41)}
+
+
 def test_passages_are_found_and_cut(spark):
     shared, edited = words(3, 80), words(3, 80)
     edited[40] = "edited"
