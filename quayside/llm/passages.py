@@ -157,7 +157,8 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = hash_words(text.as_buffer())[0]
             runs = label_occurrences(shingles(words, SEED_WORDS))
             counts.append(len(words))
-            seeds.append(as_long(runs[seed_places(runs)]) if len(words) >= PASSAGE_WORDS else np.empty(0, np.int64))
+            whole = shingles(words, PASSAGE_WORDS)
+            seeds.append(as_long(np.concatenate([runs[seed_places(runs)], whole])) if len(words) >= PASSAGE_WORDS else np.empty(0, np.int64))
         offsets = np.cumsum([0, *map(len, seeds)], dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch.column("text_key"), batch.column("doc_id"), pa.array(counts, pa.int64()),
@@ -192,14 +193,18 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     ``start`` and ``end`` are code points of the text. Each passage is given both where
     it repeats and in the text it is held against (``text_key = source_key``), which is
-    the one with the smallest key among those that share a seed.
+    the one with the smallest key among those that share a seed or a run of 50 words.
     """
     scratch = Scratch(documents.sparkSession, "passages")
     return _spans(documents, *_pairs(documents, scratch), scratch)
 
 
 def _pairs(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Distinct texts, and pairs of them that share a seed."""
+    """Distinct texts, and pairs of them that share a seed or a run of PASSAGE_WORDS words.
+
+    The text that a seed leads to may hold only the line around it. The one that a whole
+    run leads to holds the passage, so no exact repeat is missed.
+    """
     texts = scratch.save("texts", with_text_key(documents).select("text_key", "doc_id", "text").mapInArrow(
         _seeds, "text_key long, doc_id long, words long, seeds array<long>").groupBy("text_key").agg(
         F.min("doc_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"), F.first("words").alias("words"),

@@ -58,6 +58,14 @@ def test_passages_are_found_and_cut(spark):
     assert sorted([len((cut[0] + cut[1]).split())]) == [60 + 60 + 80]
 
 
+def test_passages_of_common_lines_are_found(spark):
+    lines = [words(502, 30), words(503, 30)]
+    alone = [" ".join(words(100 + i, 40) + lines[i % 2] + words(200 + i, 40)) for i in range(80)]
+    both = [" ".join(words(300 + i, 40) + lines[0] + lines[1] + words(400 + i, 40)) for i in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows(*both, *alone), DOCUMENT)).collect()
+    assert {(r.doc_id, both[r.doc_id][r.start:r.end]) for r in found} == {(i, " ".join(lines[0] + lines[1])) for i in range(2)}
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     item, long = words(8, 20), words(9, 5000)
     docs = spark.createDataFrame(rows(" ".join(long[:2500] + item + long[2500:]), " ".join(long), " ".join(item[:10]), None, ""), DOCUMENT)
