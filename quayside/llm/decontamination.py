@@ -37,17 +37,17 @@ def with_shingles(texts: DataFrame) -> DataFrame:
 
 
 def sketch_items(items: DataFrame) -> DataFrame:
-    """``value, item_id, size_class, reach, needed``: one row for each MinHash value of each item.
+    """``value, item_key, size_class, reach, needed``: one row for each MinHash value of each item.
 
     Items are partitioned by size, in powers of two. A sketch is an item's SKETCH smallest
     shingle hashes, so the larger the items of a partition, the smaller its largest value:
     ``reach`` bounds the document hashes that can matter to the partition.
     """
-    sketches = items.select("item_id", F.size("shingles").alias("size"), F.slice(F.array_sort("shingles"), 1, SKETCH).alias("sketch"))
+    sketches = items.select("item_key", F.size("shingles").alias("size"), F.slice(F.array_sort("shingles"), 1, SKETCH).alias("sketch"))
     classed = sketches.withColumn("size_class", F.floor(F.log2("size")).cast("int")).withColumn(
         "needed", F.greatest(F.lit(1), F.ceil(F.size("sketch") * LEAST_HITS)))
     reach = classed.groupBy("size_class").agg(F.max(F.element_at("sketch", -1)).alias("reach"))
-    return classed.join(reach, "size_class").select("item_id", "size_class", "reach", "needed", F.explode("sketch").alias("value"))
+    return classed.join(reach, "size_class").select("item_key", "size_class", "reach", "needed", F.explode("sketch").alias("value"))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -56,22 +56,25 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     A document's hashes meet the items' sketches; pairs with enough common values are
     checked against all shingles of the item. An item of fewer than five words is found
     only in documents of the same words, one without words in none. Repeated documents
-    are all returned; rows that repeat an ``item_id`` are one item with the words of all.
+    are all returned. Each distinct text of the benchmark is an item of its own, whatever
+    its ``item_id``: ids may repeat between test sets or be null.
     """
     scratch = Scratch(documents.sparkSession, "decontamination")
-    items = scratch.save("items", with_shingles(benchmark.select("item_id", "text")).groupBy("item_id").agg(
-        F.array_distinct(F.flatten(F.collect_set("shingles"))).alias("shingles")).where(F.size("shingles") > 0))
+    named = benchmark.where(F.col("text").isNotNull()).select("item_id", "text", F.xxhash64("text").alias("item_key"))
+    items = scratch.save("items", with_shingles(named.select("item_key", "text").dropDuplicates(["item_key"])).select(
+        "item_key", "shingles").where(F.size("shingles") > 0))
     sketches = scratch.save("sketches", sketch_items(items))
     reach = sketches.agg(F.max("reach")).first()[0]
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     hashes = with_shingles(texts).select("text_key", F.explode_outer("shingles").alias("value")).where(F.col("value") <= F.lit(reach))
-    candidates = scratch.save("candidates", hashes.join(sketches, "value").groupBy("text_key", "item_id").agg(
-        F.count(F.lit(1)).alias("hits"), F.first("needed").alias("needed")).where("hits >= needed").select("text_key", "item_id"))
+    candidates = scratch.save("candidates", hashes.join(sketches, "value").groupBy("text_key", "item_key").agg(
+        F.count(F.lit(1)).alias("hits"), F.first("needed").alias("needed")).where("hits >= needed").select("text_key", "item_key"))
     suspects = with_shingles(texts.join(candidates.select("text_key").distinct(), "text_key", "left_semi")).drop("text")
     wanted = items.withColumnRenamed("shingles", "item_shingles")
     held = F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")
-    return suspects.join(candidates, "text_key").join(wanted, "item_id").select(
-        "doc_id", "item_id", held.alias("containment"), "text_key").where(F.col("containment") >= CONTAINMENT)
+    return suspects.join(candidates, "text_key").join(wanted, "item_key").select(
+        "doc_id", "item_key", held.alias("containment"), "text_key").where(F.col("containment") >= CONTAINMENT).join(
+        named.select("item_id", "item_key").distinct(), "item_key").select("doc_id", "item_id", "containment", "text_key")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

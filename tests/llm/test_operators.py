@@ -76,6 +76,15 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert decontamination.find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_may_share_an_id_or_have_none(spark):
+    texts = [" ".join(words(seed, 30)) for seed in range(30, 34)]
+    items = spark.createDataFrame([(0, texts[0]), (0, texts[1]), (None, texts[2]), (None, texts[3])], "item_id long, text string")
+    docs = spark.createDataFrame(rows(texts[0], texts[2], " ".join(words(34, 30))), DOCUMENT)
+    found = decontamination.find_contamination(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.containment) for r in found} == {(0, 0, 1.0), (1, None, 1.0)}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_main_text_leaves_page_furniture_out():
     html = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies, of course.</div><div id=content><h1>Head &amp; line</h1><p>First,  with
