@@ -36,6 +36,7 @@ _FURNITURE = re.compile(
 class _Node:
     tag: str
     parent: _Node | None = None
+    skipped: bool = False
     score: float = 0.0
     linked: int = 0
     letters: int = 0
@@ -64,10 +65,10 @@ def _blocks(html: str) -> list[_Block]:
     """The page's text blocks in order, each with the element that holds it."""
     node = root = _Node("root")
     blocks = [_Block(root)]
-    at, skipping, depth, links, articles = 0, "", 0, 0, 0
+    at, links, articles = 0, 0, 0
 
     def text(part: str) -> None:
-        if part and not skipping:
+        if part and not node.skipped:
             part = unescape(part)
             blocks[-1].parts.append(part)
             if links:
@@ -79,18 +80,24 @@ def _blocks(html: str) -> list[_Block]:
             articles -= node.tag in ("article", "main")
             node = node.parent
 
+    def open_element(*tags: str) -> _Node | None:
+        above = node
+        while above and above.tag not in tags:
+            above = above.parent
+        return above
+
     while token := _TOKEN.search(html, at):
         text(html[at:token.start()])
         at = token.end()
         ending, tag, attributes = token.group(1), (token.group(2) or "").lower(), token.group(3) or ""
         if not tag:
             continue
-        if skipping:
-            if tag == skipping and not attributes.endswith("/"):
-                depth += -1 if ending else 1
-                if not depth:
-                    skipping = ""
-                    blocks.append(_Block(node))
+        empty = attributes.endswith("/")
+        if tag in _RAW and not ending:
+            if not (empty and open_element("svg")):
+                end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
+                at = end.end() if end else len(html)
+            blocks.append(_Block(node))
             continue
         if tag == "a":
             links = 0 if ending else 1
@@ -99,29 +106,33 @@ def _blocks(html: str) -> list[_Block]:
         if tag in _VOID or tag not in _BLOCKS:
             if tag == "hr":
                 blocks.append(_Block(node))
-            elif not ending and tag not in _VOID and _is_furniture(tag, attributes, articles > 0):
-                skipping, depth = tag, 1
+            elif tag in _VOID:
+                continue
+            elif ending:
+                if node.skipped and (above := open_element(tag)) and above.skipped:
+                    close(above.parent)
+                    if not node.skipped:
+                        blocks.append(_Block(node))
+            elif not empty and (node.skipped or _is_furniture(tag, attributes, articles > 0)):
+                node = _Node(tag, node, True)
             continue
         links = 0
         if ending:
-            above = node
-            while above is not root and above.tag != tag:
-                above = above.parent
-            if above is not root:
+            if above := open_element(tag):
                 close(above.parent)
             blocks.append(_Block(node))
             continue
-        if node.tag == "p" or node.tag in _CLOSES.get(tag, ()):
-            close(node.parent)
-        if _is_furniture(tag, attributes, articles > 0):
-            if tag in _RAW:
-                end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
-                blocks.append(_Block(node))
-            elif not attributes.endswith("/"):
-                skipping, depth = tag, 1
+        while True:
+            above = node
+            while above is not root and above.tag not in _BLOCKS:
+                above = above.parent
+            if above.tag != "p" and above.tag not in _CLOSES.get(tag, ()):
+                break
+            close(above.parent)
+        furniture = _is_furniture(tag, attributes, articles > 0)
+        if furniture and empty:
             continue
-        node = _Node(tag, node)
+        node = _Node(tag, node, node.skipped or furniture)
         articles += tag in ("article", "main")
         blocks.append(_Block(node))
     text(html[at:])

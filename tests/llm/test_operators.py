@@ -94,6 +94,14 @@ def test_main_text_leaves_page_furniture_out():
     assert [main_text.main_text(x) for x in (None, "", "<p></p>", "plain  text", "<!-- open", "a < b")] == ["", "", "", "plain text", "", "a < b"]
 
 
+@pytest.mark.parametrize("furniture", [
+    '<p class="notice">Notice.', '<ul><li class="share">Share<li>Listed.</ul>', '<div class="ad"><script>document.write("<div>")</script></div>',
+    '<div><span class="share">Share</div>'])
+def test_main_text_goes_on_after_page_furniture(furniture):
+    text = main_text.main_text(f"<article>{furniture}<p>First, of two.</p><p>Second one.</p></article>")
+    assert text.endswith("First, of two.\n\nSecond one.") and "Share" not in text and "Notice" not in text
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     pages = [(i, f"http://a/{i} x", ("é" * 600 if i % 3 else f"page {i} " * i)) for i in range(60)] + [(None, None, None)]
     folder = f"file://{tmp_path}/archives"
