@@ -31,6 +31,9 @@ _FURNITURE = re.compile(
     r"footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pagination|popup|promo\w*|"
     r"recommend\w*|related|replies|search|share|sharing|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
+#: Text with a larger share of its letters in links is taken for navigation.
+LINKED_SHARE = 0.2
+
 
 @dataclass(eq=False)
 class _Node:
@@ -139,13 +142,28 @@ def _blocks(html: str) -> list[_Block]:
     return blocks
 
 
+def _whole_article(best: _Node) -> _Node:
+    """The article or main element around a container, or else its highest ancestor whose other text is hardly linked."""
+    node: _Node | None = best
+    while node:
+        if node.tag in ("article", "main"):
+            return node
+        node = node.parent
+    whole, above = best, best.parent
+    while above and above.tag not in ("body", "html", "root"):
+        if above.linked - best.linked <= LINKED_SHARE * (above.letters - best.letters):
+            whole = above
+        above = above.parent
+    return whole
+
+
 def main_text(html: str | None) -> str:
     """The text of a page's article, its blocks joined by an empty line.
 
     Each paragraph passes points for its length and commas to the elements around it,
     half as many at each step up; an element's points are discounted by the share of its
-    text that stands in links. The best element is kept whole, together with siblings
-    that score at least a fifth as much. Menus, forms, notices and the like are left out
+    text that stands in links. The article around the best element is kept whole, together
+    with siblings that score at least a fifth as much, and sibling paragraphs and headings. Menus, forms, notices and the like are left out
     before, by element and by the words in their class, id or role.
     """
     found = []
@@ -174,7 +192,10 @@ def main_text(html: str | None) -> str:
 
     best = max(scored.values(), key=worth)
     least = worth(best) / 5
+    best = _whole_article(best)
     kept = {id(best)} | {id(n) for n in scored.values() if n.parent is best.parent and n.parent and worth(n) >= least}
+    kept |= {id(n) for n in (block.owner for block, _ in found) if n.parent is best.parent and n.parent
+             and n.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") and n.linked <= LINKED_SHARE * n.letters}
 
     def inside(node: _Node | None) -> bool:
         while node and id(node) not in kept:

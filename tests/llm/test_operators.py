@@ -94,6 +94,14 @@ def test_main_text_leaves_page_furniture_out():
     assert [main_text.main_text(x) for x in (None, "", "<p></p>", "plain  text", "<!-- open", "a < b")] == ["", "", "", "plain text", "", "a < b"]
 
 
+def test_main_text_keeps_long_articles_whole():
+    long = "".join(f"<p>{' '.join(words(i, 60))}, and so on.</p>" for i in range(10))
+    page = "<{0}><h1>Head</h1><p>Lead.</p><div>" + long + "</div><section><p>Last.</p></section></{0}>"
+    for tag in ("article", "div"):
+        text = main_text.main_text(page.format(tag))
+        assert text.startswith("Head\n\nLead.\n\n") and text.endswith("\n\nLast.")
+
+
 @pytest.mark.parametrize("furniture", [
     '<p class="notice">Notice.', '<ul><li class="share">Share<li>Listed.</ul>', '<div class="ad"><script>document.write("<div>")</script></div>',
     '<div><span class="share">Share</div>'])
