@@ -7,7 +7,6 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,14 @@ PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_CACHED_WINDOWS = 250_000
+_CACHED_WINDOWS = 500_000
 _TEXTS_AT_ONCE = 64
 _SPACE_MARK = "▁"
 _ID_BITS = 32
 
-#: One window's groups as text, their number, and its links as pairs of ids packed in one number.
-Window = tuple[str, int, tuple[int, ...]]
+_PACKED = np.dtype("<u4")
+#: Parts the ids of both sides in a window's key; no id is as large.
+_BETWEEN = b"\xff" * 4
 
 
 class _Vocabulary:
@@ -38,7 +38,6 @@ class _Vocabulary:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.lengths = np.array([len(token) for token in tokens], np.int64)
-        self.size = self.lengths.tolist().__getitem__
         self.spaced = np.array([token.startswith(b" ") for token in tokens])
 
 
@@ -79,48 +78,47 @@ class Aligner:
 
     def __init__(self, left: _Vocabulary, right: _Vocabulary):
         self.left, self.right = left, right
-        self._windows: dict[tuple[tuple[int, ...], tuple[int, ...]], Window] = {}
-
-    def _align_window(self, left: tuple[int, ...], right: tuple[int, ...]) -> Window:
-        """Cuts a window wherever a token of each side ends at the same byte; the two are a link."""
-        places = dict(zip(accumulate(map(self.left.size, left)), range(1, len(left) + 1), strict=True))
-        shared = [(places[at], j) for j, at in enumerate(accumulate(map(self.right.size, right)), 1) if at in places]
-        groups, a, b = [], 0, 0
-        for i, j in shared:
-            if i - a == j - b == 1:
-                groups.append(f"{left[a]}|{right[b]}")
-            else:
-                groups.append(f"{','.join(map(str, left[a:i]))}|{','.join(map(str, right[b:j]))}")
-            a, b = i, j
-        return ";".join(groups), len(groups), tuple([left[i - 1] << _ID_BITS | right[j - 1] for i, j in shared])
-
-    def align(self, text: str, left: list[int], right: list[int]) -> list[Window]:
-        """The windows of a text; none if the tokens do not give back its bytes.
-
-        Windows end at the bytes where tokens of both sides end and marked ones, which
-        begin with a space, follow on both.
+        self._windows: dict[bytes, str] = {}
+
+    def align(self, text: str, left: list[int], right: list[int]) -> tuple[list[str], np.ndarray]:
+        """The groups of each window, and the links; nothing if the tokens do not give back the text.
+
+        A group ends, and its last two tokens are linked, wherever tokens of both sides end
+        at the same byte. A window ends there too if marked tokens, which begin with a
+        space, follow on both sides. Windows are told apart by their ids.
         """
         whole = (" " + text).encode(errors="surrogatepass")
         if not text or b"".join(map(self.left.tokens.__getitem__, left)) != whole or b"".join(map(self.right.tokens.__getitem__, right)) != whole:
-            return []
-        cuts = []
-        for side, ids in ((self.left, np.array(left)), (self.right, np.array(right))):
-            marked = np.flatnonzero(side.spaced[ids[1:]]) + 1
-            cuts.append((marked, np.cumsum(side.lengths[ids])[marked - 1]))
-        (marked_left, ends_left), (marked_right, ends_right) = cuts
-        _, at_left, at_right = np.intersect1d(ends_left, ends_right, assume_unique=True, return_indices=True)
-        a, b, found, known = tuple(left), tuple(right), [], self._windows
-        i = j = 0
-        for k, m in zip([*marked_left[at_left].tolist(), len(a)], [*marked_right[at_right].tolist(), len(b)], strict=True):
-            key = (a[i:k], b[j:m])
+            return [], np.empty(0, np.int64)
+        a, b = np.array(left, _PACKED), np.array(right, _PACKED)
+        ends, others = np.cumsum(self.left.lengths[a]), np.cumsum(self.right.lengths[b])
+        beside = np.searchsorted(others, ends)
+        shared = others[beside] == ends
+        last_a, last_b = np.flatnonzero(shared), beside[shared]
+        links = a[last_a].astype(np.int64) << _ID_BITS | b[last_b]
+        marked = np.append(self.left.spaced[a], True)[last_a + 1] & np.append(self.right.spaced[b], True)[last_b + 1]
+        groups = list(zip((last_a + 1).tolist(), (last_b + 1).tolist(), strict=True))
+        packed, beside_packed, width, found, known = a.tobytes(), b.tobytes(), a.itemsize, [], self._windows
+        i = j = first = 0
+        for last in (np.flatnonzero(marked) + 1).tolist():
+            k, m = groups[last - 1]
+            key = packed[width * i:width * k] + _BETWEEN + beside_packed[width * j:width * m]
             window = known.get(key)
             if window is None:
                 if len(known) >= _CACHED_WINDOWS:
                     known.clear()
-                window = known[key] = self._align_window(*key)
+                window = known[key] = _write_groups(left, right, i, j, groups[first:last])
             found.append(window)
-            i, j = k, m
-        return found
+            i, j, first = k, m, last
+        return found, links
+
+
+def _write_groups(left: list[int], right: list[int], i: int, j: int, ends: list[tuple[int, int]]) -> str:
+    groups = []
+    for k, m in ends:
+        groups.append(f"{left[i]}|{right[j]}" if k - i == m - j == 1 else f"{','.join(map(str, left[i:k]))}|{','.join(map(str, right[j:m]))}")
+        i, j = k, m
+    return ";".join(groups)
 
 
 _ALIGNED = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
@@ -142,13 +140,12 @@ def _align_texts(byte_file: str, piece_file: str):
                 texts = [text or "" for text in batch.column("text").to_pylist()]
                 rows, pairs, times = [], [], []
                 for text, a, b in zip(texts, aligner.left.encode(texts), aligner.right.encode(texts), strict=True):
-                    windows = aligner.align(text, a, b)
-                    links = np.fromiter(chain.from_iterable(w[2] for w in windows), np.int64)
+                    windows, links = aligner.align(text, a, b)
                     distinct, counts = np.unique(links, return_counts=True)
                     pairs.append(distinct)
                     times.append(counts)
-                    digest = hashlib.sha256(";".join([w[0] for w in windows]).encode()).hexdigest() if windows else ""
-                    rows.append((len(a) if windows else 0, len(b) if windows else 0, sum(w[1] for w in windows), len(links), digest))
+                    digest = hashlib.sha256(";".join(windows).encode()).hexdigest() if windows else ""
+                    rows.append((len(a) if windows else 0, len(b) if windows else 0, len(links), len(links), digest))
                 offsets = np.cumsum([0, *map(len, pairs)], dtype=np.int32)
                 held = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(times))], ["pair", "times"])
                 scalars = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [*_ALIGNED.values()][1:6], strict=True)]
