@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from quayside.functions.json import field, with_json_object
 from quayside.functions.text import decimal_text, is_yes, normalised
 from quayside.functions.time import parse_event_time
+from quayside.operators.asof import with_last_event
 from quayside.operators.dedup import earliest_copy
 from quayside.session import use_utc
 from quayside.sources.tables import read_table
@@ -181,6 +182,44 @@ def click_sessions(clicks: DataFrame, gap_minutes: int = 30, bucket: str = "hour
     return merged.select("customer_id", "session_start", "session_end", "events", "visits", "presses")
 
 
+def press_to_pickup(typed_bookings: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Each ride with its customer's last Book Now press before pickup, and the seconds between.
+
+    Both are null without an earlier press, a customer or a pickup time. Rides may share a press.
+    """
+    presses = _timed(clicks).where("is_press").select(F.col("customer_id").cast("bigint").alias("customer_id"), "event_time")
+    linked = with_last_event(typed_bookings.select("booking_id", "customer_id", "pickup_timestamp"), presses, "customer_id",
+                             "pickup_timestamp", "event_time", "last_press")
+    waited = F.unix_seconds("pickup_timestamp") - F.unix_seconds("last_press")
+    return linked.withColumn("wait_seconds", waited)
+
+
+def click_page_flow(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per session with a Book Now press: when it was first pressed, and the pages viewed before, in order.
+
+    Events of equal time are taken in the order of arrival. Sessions are those of
+    :func:`click_sessions`; their presses and page views find them through the hours that a
+    session touches, so a busy customer's events spread over tasks. Only the views of one
+    session come together in one row.
+    """
+    arrived = deduplicate_messages(messages).withColumnRenamed("timestamp", "arrival")
+    clicks = flatten_clickstream(arrived, keep=("arrival", "partition", "offset"))
+    sessions = click_sessions(clicks, gap_minutes).where("presses > 0").select(
+        "customer_id", "session_start", "session_end",
+        F.explode(F.sequence(F.date_trunc("hour", "session_start"), F.date_trunc("hour", "session_end"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    place = F.struct("event_time", "arrival", "partition", "offset").alias("place")
+    events = _timed(clicks).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.date_trunc("hour", "event_time").alias("hour"), "event_time", place, "is_press",
+        F.when(is_yes("is_page_view"), F.col("page_id")).alias("page")).where(F.col("is_press") | F.col("page").isNotNull())
+    inside = (F.col("event_time") >= F.col("session_start")) & (F.col("event_time") <= F.col("session_end"))
+    flows = events.join(sessions, ["customer_id", "hour"]).where(inside).groupBy("customer_id", "session_start").agg(
+        F.min(F.when(F.col("is_press"), F.col("place"))).alias("press"),
+        F.sort_array(F.collect_list(F.when(F.col("page").isNotNull(), F.struct("place", "page")))).alias("views"))
+    before = F.filter("views", lambda view: view["place"] < F.col("press"))
+    return flows.select("customer_id", "session_start", F.col("press.event_time").alias("press_time"),
+                        F.transform(before, lambda view: view["page"]).alias("pages"))
+
+
 def click_arrival_lag(messages: DataFrame, late_after_seconds: int = 60) -> DataFrame:
     """Per UTC broker date: messages with a parseable event time, how many arrived more
     than ``late_after_seconds`` after their event time, and the worst delay."""
@@ -288,3 +327,14 @@ def run_store_validated(spark: SparkSession, root: str, valid_path: str | None =
 def run_customer_360(spark: SparkSession, root: str) -> DataFrame:
     from quayside.plans.bookings import customer_360, load_typed_bookings
     return customer_360(load_typed_bookings(spark, root), with_actions(load_clickstream(spark, root)))
+
+
+def run_press_to_pickup(spark: SparkSession, root: str) -> DataFrame:
+    from quayside.plans.bookings import load_typed_bookings
+    return press_to_pickup(load_typed_bookings(spark, root), load_clickstream(spark, root))
+
+
+def run_click_page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """The page flow of the whole app visits in the table ``click_journeys`` under ``root``."""
+    use_utc(spark)
+    return click_page_flow(read_table(spark, root, "click_journeys"))

@@ -27,14 +27,16 @@ from quayside.sources.tables import read_table
 ORDER = "ORDER"
 RETURN = "RETURN"
 
-# The message body as it is parsed: times stay text until checked against their pattern.
+# The message body as it is parsed: times stay text until checked against their pattern,
+# quantities until known to be whole. Prices are numbers from the start: as text, a long
+# one would come back rounded.
+_PARSED_AS = {"unit_price": T.DecimalType(38, 10)}
+ITEM_BODY = T.ArrayType(T.StructType([T.StructField(f.name, _PARSED_AS.get(f.name, T.StringType())) for f in INVOICE_ITEM.fields]))
 INVOICE_BODY = T.StructType([
     T.StructField("invoice_no", T.StringType()), T.StructField("country", T.StringType()),
     T.StructField("timestamp", T.StringType()), T.StructField("type", T.StringType()),
-    T.StructField("items", T.StringType()),
+    T.StructField("items", ITEM_BODY),
 ])
-# Items are read as text too, then typed one field at a time.
-ITEM_TEXTS = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in INVOICE_ITEM.fields]))
 INVOICE_COLUMNS = ["invoice_no", "country", "timestamp", "type", "items"]
 SUMMARY_COLUMNS = ["invoice_no", "country", "timestamp", "total_cost", "total_items", "is_order", "is_return"]
 
@@ -66,7 +68,7 @@ def parse_invoices(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         field("__inv", INVOICE_BODY, "country").alias("country"),
         parse_strict_timestamp(field("__inv", INVOICE_BODY, "timestamp")).alias("timestamp"),
         field("__inv", INVOICE_BODY, "type").alias("type"),
-        F.transform(F.from_json(field("__inv", INVOICE_BODY, "items"), ITEM_TEXTS), _typed_item).alias("items"),
+        F.transform(field("__inv", INVOICE_BODY, "items"), _typed_item).alias("items"),
     )
 
 
@@ -234,6 +236,27 @@ def sku_sales(invoices: DataFrame) -> DataFrame:
     )
 
 
+def products_bought_together(invoices: DataFrame) -> DataFrame:
+    """Per pair of SKUs that were ordered on one invoice: the invoices with both and with
+    each, and the lift, which is how many times more often they meet than by chance.
+
+    Only invoices of type exactly ``ORDER`` count. A SKU counts once per invoice, null
+    SKUs not at all. The pairs of a basket are written one SKU at a time, so a very large
+    basket never stands in memory as pairs, and they are summed up before the shuffle.
+    """
+    baskets = invoices.where(F.col("type") == F.lit(ORDER)).select(F.array_sort(F.array_distinct(
+        F.filter(F.transform("items", lambda item: item["SKU"]), lambda sku: sku.isNotNull()))).alias("skus")).where(F.size("skus") > 0)
+    placed = baskets.select("skus", F.posexplode("skus").alias("place", "sku_a"))
+    pairs = placed.select("sku_a", F.explode(F.slice("skus", F.col("place") + 2, F.size("skus"))).alias("sku_b")).groupBy(
+        "sku_a", "sku_b").agg(F.count(F.lit(1)).alias("invoices"))
+    sold = baskets.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count(F.lit(1)).alias("sold"))
+    whole = baskets.agg(F.count(F.lit(1)).cast("double").alias("baskets"))  # one row
+    counted = pairs.join(sold.select(F.col("sku").alias("sku_a"), F.col("sold").alias("invoices_a")), "sku_a").join(
+        sold.select(F.col("sku").alias("sku_b"), F.col("sold").alias("invoices_b")), "sku_b").join(F.broadcast(whole))
+    lift = F.col("invoices") * F.col("baskets") / (F.col("invoices_a").cast("double") * F.col("invoices_b"))
+    return counted.select("sku_a", "sku_b", "invoices", "invoices_a", "invoices_b", lift.alias("lift"))
+
+
 def top_skus_by_revenue(sales: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` SKUs with the highest net revenue, ties broken by SKU."""
     rows = sales.where(F.col("SKU").isNotNull() & F.col("net_revenue").isNotNull()).select(
@@ -319,17 +342,25 @@ def run_country_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return country_daily_sales(deduplicated_summary(_messages(spark, root)))
 
 
-def _deduplicated_invoices(spark: SparkSession, root: str) -> DataFrame:
+def deduplicated_invoices(messages: DataFrame) -> DataFrame:
     """Typed invoices, one message per invoice number, chosen as in :func:`deduplicated_summary`."""
-    invoices = parse_invoices(_with_arrival(_messages(spark, root)), keep=("arrival", "partition", "offset"))
+    invoices = parse_invoices(_with_arrival(messages), keep=("arrival", "partition", "offset"))
     rows = invoices.where(F.col("invoice_no").isNotNull())
     return earliest_copy(rows, ["invoice_no"], ["arrival", "partition", "offset"]).select(*INVOICE_COLUMNS)
 
 
+def _deduplicated_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return deduplicated_invoices(_messages(spark, root))
+
+
 def run_sku_sales(spark: SparkSession, root: str) -> DataFrame:
     return sku_sales(_deduplicated_invoices(spark, root))
 
 
+def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return products_bought_together(_deduplicated_invoices(spark, root))
+
+
 def run_top_skus_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     return top_skus_by_revenue(sku_sales(_deduplicated_invoices(spark, root)))
 

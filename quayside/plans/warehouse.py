@@ -247,6 +247,28 @@ def moved_atms(tx: DataFrame, locations: DataFrame) -> DataFrame:
         moved["atm_number"], moved["atm_manufacturer"], "addresses", "location_ids", "transactions")
 
 
+def atm_location_history(tx: DataFrame, locations: DataFrame) -> DataFrame:
+    """The stays of each ATM: at which address it stood, from its first hour there until the next stay.
+
+    An ATM that returns to an address begins a new stay; hours without transactions do not
+    end one. Rows without a valid time are left out. Transactions are first counted per ATM,
+    hour and address, so that the windows over an ATM grow with its hours and not with its
+    transactions.
+    """
+    timed = tx.select(F.col("atm_id").alias("atm_number"), "atm_manufacturer", *ATM_ADDRESS,
+                      hour_start("year", "month", "day", "hour").alias("hour")).where(F.col("hour").isNotNull())
+    counted = timed.groupBy("atm_number", "atm_manufacturer", *ATM_ADDRESS, "hour").agg(F.count(F.lit(1)).alias("transactions"))
+    placed = lookup_key(counted, locations, ADDRESS_TO_LOCATION, "location_id", "location_id")
+    atm = Window.partitionBy("atm_number", "atm_manufacturer")
+    in_order = atm.orderBy("hour", "location_id")
+    moved = ~F.col("location_id").eqNullSafe(F.lag("location_id").over(in_order))
+    stays = placed.withColumn("__moved", moved.cast("int")).withColumn("__stay", F.sum("__moved").over(in_order)).groupBy(
+        "atm_number", "atm_manufacturer", "__stay", "location_id").agg(
+        F.min("hour").alias("valid_from"), F.sum("transactions").cast("bigint").alias("transactions"))
+    return stays.select("atm_number", "atm_manufacturer", "location_id", "valid_from",
+                        F.lead("valid_from").over(atm.orderBy("__stay")).alias("valid_to"), "transactions")
+
+
 def star_analysis(fact: DataFrame, dimensions: dict[str, tuple[DataFrame, str, str]],
                   by: list, measures: list) -> DataFrame:
     """Aggregates the fact by attributes of its dimensions.
@@ -340,6 +362,11 @@ def run_moved_atms(spark: SparkSession, root: str) -> DataFrame:
     return moved_atms(tx, dim_location(tx))
 
 
+def run_atm_location_history(spark: SparkSession, root: str) -> DataFrame:
+    tx = load_transactions(spark, root)
+    return atm_location_history(tx, dim_location(tx))
+
+
 def _runner(analysis):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return analysis(load_transactions(spark, root))

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["atm_transactions", "bookings", "booking_updates", "click_messages", "invoice_messages"]
+TABLES = ["atm_transactions", "bookings", "booking_updates", "click_messages", "invoice_messages",
+          "click_journeys"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -33,7 +34,7 @@ def _norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return format(v.normalize(), "f")
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):

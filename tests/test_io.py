@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.plans import warehouse as W
 from quayside.plans.bookings import typed_bookings
-from quayside.plans.rides_jobs import ingest_bookings, merge_into_bookings_table, publish_ride_tables, refresh_rides
+from quayside.plans.booking_changes import merge_into_bookings_table
+from quayside.plans.rides_jobs import ingest_bookings, publish_ride_tables, refresh_rides
 from quayside.plans.warehouse_jobs import export_star_csv, load_star, load_warehouse_tables
 from quayside.schemas import ATM_TRANSACTIONS, BOOKING_COLUMNS, STAR_SCHEMAS
 from quayside.sources.files import read_csv_strings, read_csv_typed, write_csv

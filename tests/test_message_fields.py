@@ -1,5 +1,7 @@
 """A field that cannot be read is null and leaves the rest of its message alone."""
 
+from decimal import Decimal
+
 import pytest
 
 from quayside.plans import clickstream, retail
@@ -21,6 +23,17 @@ def test_a_mistyped_quantity_keeps_the_invoice(spark, quantity, items):
     assert row.timestamp is not None
 
 
+def test_a_long_price_stays_exact(spark):
+    row = _invoice(spark, "[" + ITEM % ("12345678901234.5678", "1") + "]")
+    assert row.total_cost == Decimal("12345678901234.5678")
+
+
+@pytest.mark.parametrize("price, cost", [('"3.25"', Decimal("6.5")), ('"x"', None), ("[1]", None), ("1e30", None)])
+def test_a_mistyped_price_keeps_the_invoice(spark, price, cost):
+    row = _invoice(spark, "[" + ITEM % (price, "2") + "]")
+    assert (row.invoice_no, row.total_items, row.total_cost) == ("7", 2, cost)
+
+
 def test_items_that_are_no_list_keep_the_invoice(spark):
     assert _invoice(spark, '"none"').invoice_no == "7"
 
