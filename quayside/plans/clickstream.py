@@ -239,15 +239,19 @@ def deduplicate_messages(messages: DataFrame) -> DataFrame:
     return earliest_copy(messages, ["key", "value"], ["timestamp", "partition", "offset", "topic"])
 
 
+def unusable_reason() -> Column:
+    """Why a flattened message cannot be used (``not_json``, ``bad_customer_id`` or
+    ``bad_timestamp``, the first that applies), or null. Needs ``is_json_object``."""
+    return (F.when(~F.col("is_json_object"), F.lit("not_json"))
+            .when(F.col("customer_id").isNull(), F.lit("bad_customer_id"))
+            .when(parse_event_time("timestamp").isNull(), F.lit("bad_timestamp")))
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
-    """Messages that cannot be used, each with the first reason that applies:
-    ``not_json``, ``bad_customer_id`` or ``bad_timestamp``."""
+    """Messages that cannot be used, each with the reason of :func:`unusable_reason`."""
     flat = flatten_clickstream(messages.withColumnRenamed("timestamp", "arrival"),
                                keep=("topic", "partition", "offset", "value"), with_validity=True)
-    reason = (F.when(~F.col("is_json_object"), F.lit("not_json"))
-              .when(F.col("customer_id").isNull(), F.lit("bad_customer_id"))
-              .when(parse_event_time("timestamp").isNull(), F.lit("bad_timestamp")))
-    tagged = flat.withColumn("reason", reason)
+    tagged = flat.withColumn("reason", unusable_reason())
     return tagged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value")
 
 

@@ -25,6 +25,9 @@ from quayside.sources.tables import read_table
 
 LOCATION_COLUMNS = ["location", "streetname", "street_number", "zipcode", "lat", "lon"]
 DATE_PARTS = ["year", "month", "day", "hour", "weekday"]
+DATE_ORDER = ["year", "full_date_time", "month", "day", "hour", "weekday"]
+ATM_ORDER = ["atm_number", "atm_manufacturer", "atm_location_id"]
+FACT_ORDER = ["card_type_id", "date_id", "atm_id", "weather_loc_id", *FACT_ATTRIBUTES]
 ADDRESS_TO_LOCATION = dict(zip(ATM_ADDRESS, LOCATION_COLUMNS))
 
 
@@ -48,10 +51,14 @@ def build_dimension(rows: DataFrame, key: str, order_by: list[str]) -> DataFrame
     return with_dense_key(rows.distinct(), key, order_by)
 
 
+def atm_addresses(tx: DataFrame) -> DataFrame:
+    """Distinct ATM addresses, ``atm_`` prefix dropped: the location dimension's rows before numbering."""
+    return tx.select(*[F.col(a).alias(c) for a, c in ADDRESS_TO_LOCATION.items()]).distinct()
+
+
 def dim_location(tx: DataFrame) -> DataFrame:
-    """Distinct ATM addresses, ``atm_`` prefix dropped, keyed in address order."""
-    addresses = tx.select(*[F.col(a).alias(c) for a, c in ADDRESS_TO_LOCATION.items()])
-    return build_dimension(addresses, "location_id", LOCATION_COLUMNS)
+    """Distinct ATM addresses, keyed in address order."""
+    return with_dense_key(atm_addresses(tx), "location_id", LOCATION_COLUMNS)
 
 
 def dim_card_type(tx: DataFrame) -> DataFrame:
@@ -59,15 +66,19 @@ def dim_card_type(tx: DataFrame) -> DataFrame:
     return build_dimension(tx.select("card_type"), "card_type_id", ["card_type"])
 
 
+def observed_hours(tx: DataFrame) -> DataFrame:
+    """Distinct hours as given, with their UTC start time: the date dimension's rows before numbering."""
+    hours = tx.select(*DATE_PARTS).distinct()
+    return hours.select(hour_start("year", "month", "day", "hour").alias("full_date_time"), *DATE_PARTS)
+
+
 def dim_date(tx: DataFrame) -> DataFrame:
     """Distinct observed hours with their UTC start time; not a dense calendar.
 
     ``January`` and ``Jan`` are different rows with the same time. Keys follow
     year, then time, then the parts as given.
     """
-    hours = tx.select(*DATE_PARTS).distinct()
-    timed = hours.select(hour_start("year", "month", "day", "hour").alias("full_date_time"), *DATE_PARTS)
-    return with_dense_key(timed, "date_id", ["year", "full_date_time", "month", "day", "hour", "weekday"])
+    return with_dense_key(observed_hours(tx), "date_id", DATE_ORDER)
 
 
 def dim_atm(tx: DataFrame, locations: DataFrame) -> DataFrame:
@@ -76,7 +87,7 @@ def dim_atm(tx: DataFrame, locations: DataFrame) -> DataFrame:
     An ATM that moved has one row per address. Keys follow the ATM number as text
     (``"10"`` before ``"2"``), then manufacturer, then location key.
     """
-    return with_dense_key(located_atms(tx, locations), "atm_id", ["atm_number", "atm_manufacturer", "atm_location_id"])
+    return with_dense_key(located_atms(tx, locations), "atm_id", ATM_ORDER)
 
 
 def fact_atm_trans(tx: DataFrame, locations: DataFrame, card_types: DataFrame, dates: DataFrame,
@@ -97,8 +108,7 @@ def fact_atm_trans(tx: DataFrame, locations: DataFrame, card_types: DataFrame, d
                         *FACT_ATTRIBUTES)
     if not with_trans_id:
         return fact
-    order = ["card_type_id", "date_id", "atm_id", "weather_loc_id", *FACT_ATTRIBUTES]
-    return with_dense_key(fact, "trans_id", order)
+    return with_dense_key(fact, "trans_id", FACT_ORDER)
 
 
 def build_dimensions(tx: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
