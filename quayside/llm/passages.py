@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.scratch import Scratch
@@ -152,17 +152,24 @@ def _characters(text: bytes, offsets: np.ndarray) -> np.ndarray:
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, seeds = [], []
+        counts, seeds, places, runs = [], [], [], []
         for text in batch.column("text"):
             words = hash_words(text.as_buffer())[0]
-            runs = label_occurrences(shingles(words, SEED_WORDS))
             counts.append(len(words))
-            whole = shingles(words, PASSAGE_WORDS)
-            seeds.append(as_long(np.concatenate([runs[seed_places(runs)], whole])) if len(words) >= PASSAGE_WORDS else np.empty(0, np.int64))
+            if len(words) >= PASSAGE_WORDS:
+                labels, whole = label_occurrences(shingles(words, SEED_WORDS)), shingles(words, PASSAGE_WORDS)
+                at = seed_places(labels)
+                seeds.append(as_long(labels[at]))
+                places.append(at)
+                # The last run begins PASSAGE_WORDS before the end; seeds after it share its hash.
+                runs.append(as_long(whole[np.minimum(at, len(whole) - 1)]))
+            else:
+                for column in (seeds, places, runs):
+                    column.append(np.empty(0, np.int64))
         offsets = np.cumsum([0, *map(len, seeds)], dtype=np.int32)
+        held = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in (places, seeds, runs)], ["place", "seed", "run"])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("text_key"), batch.column("doc_id"), pa.array(counts, pa.int64()),
-             pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *seeds]))],
+            [batch.column("text_key"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(offsets, held)],
             ["text_key", "doc_id", "words", "seeds"])
 
 
@@ -193,23 +200,36 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     ``start`` and ``end`` are code points of the text. Each passage is given both where
     it repeats and in the text it is held against (``text_key = source_key``), which is
-    the one with the smallest key among those that share a seed or a run of 50 words.
+    the one of the two with the smaller key.
     """
     scratch = Scratch(documents.sparkSession, "passages")
     return _spans(documents, *_pairs(documents, scratch), scratch)
 
 
 def _pairs(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Distinct texts, and pairs of them that share a seed or a run of PASSAGE_WORDS words.
+    """Distinct texts, and pairs of them that may share a passage.
 
-    The text that a seed leads to may hold only the line around it. The one that a whole
-    run leads to holds the passage, so no exact repeat is missed.
+    Seeds that only one text has are dropped first; few are left. A common passage then
+    shows as the same seeds in a row, also where edits lie between them. Texts are paired by
+    hashes of two and of three seeds in a row and of the PASSAGE_WORDS words from a seed on:
+    one seed alone would often lead to a text that has only the line around it.
     """
     texts = scratch.save("texts", with_text_key(documents).select("text_key", "doc_id", "text").mapInArrow(
-        _seeds, "text_key long, doc_id long, words long, seeds array<long>").groupBy("text_key").agg(
+        _seeds, "text_key long, doc_id long, words long, seeds array<struct<place:long,seed:long,run:long>>").groupBy("text_key").agg(
         F.min("doc_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"), F.first("words").alias("words"),
         F.first("seeds").alias("seeds")))
-    return texts, pairs_by_shared_values(texts, "seeds", ("low",), scratch)
+    seeds = texts.select("text_key", F.inline("seeds"))
+    common = scratch.save("common", texts.select(F.explode("seeds.seed").alias("seed")).groupBy("seed").count().where("count > 1").select("seed"))
+    kept = seeds.join(common, "seed")
+    in_order = Window.partitionBy("text_key").orderBy("place")
+    second, third = [F.struct(F.lead("place", n).over(in_order).alias("place"), F.lead("seed", n).over(in_order).alias("seed")) for n in (1, 2)]
+    rows = kept.select("text_key", "place", "seed", "run", second.alias("second"), third.alias("third"))
+    near, nearer = [F.col(f"{c}.place") - F.col("place") <= PASSAGE_WORDS for c in ("second", "third")]
+    values = F.array(F.col("run"), F.when(near, F.xxhash64("seed", "second.seed")), F.when(nearer, F.xxhash64("seed", "second.seed", "third.seed")))
+    chained = scratch.save("chained", rows.select("text_key", F.explode(F.filter(values, lambda v: v.isNotNull())).alias("value")).distinct())
+    pairs = pairs_by_shared_values(chained, scratch)
+    scratch.drop("common", "chained")
+    return texts, pairs
 
 
 def _spans(documents: DataFrame, texts: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:

@@ -44,6 +44,20 @@ def test_copies_edited_apart_join_their_original(spark):
     assert {(r.class_id, r.class_size) for r in near_duplicates.near_duplicate_classes(docs).collect()} == {(0, 41)}
 
 
+def test_edited_passages_of_common_lines_are_found(spark):
+    lines = [words(30 + i, 28) for i in range(4)]
+    for trial in range(3):
+        passage, edited = [], []
+        for i, line in enumerate(lines):
+            passage += line + [f"first{i}"]
+            edited += line + [f"other{i}"]
+        pair = [" ".join(words(50 + trial, 40) + body + words(60 + trial, 40)) for body in (passage[:-1], edited[:-1])]
+        alone = [" ".join(words(1000 * trial + 200 + i, 60) + lines[i % 4] + words(1000 * trial + 300 + i, 60)) for i in range(12)]
+        pair[1] = " ".join(words(80 + trial, 50) + edited[:-1])
+        found = passages.repeated_passages(spark.createDataFrame(rows(*pair, *alone), DOCUMENT)).collect()
+        assert {r.doc_id for r in found} == {0, 1} and all(r.words >= 112 for r in found)
+
+
 def test_passages_are_found_and_cut(spark):
     shared, edited = words(3, 80), words(3, 80)
     edited[40] = "edited"
