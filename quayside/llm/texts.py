@@ -45,13 +45,11 @@ def pair_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def pairs_by_shared_values(values: DataFrame, scratch: Scratch) -> DataFrame:
     """Distinct pairs ``text_key < other_key`` of texts with a common value in ``values`` (``text_key, value``).
 
-    Each text is paired with those of the smallest and the largest key that have the value,
-    so the pairs of a value grow with its texts, not with their square.
+    Each text is paired with the one of the smallest key that has the value, so the pairs of
+    a value grow with its texts, not with their square.
     """
-    shared = scratch.save("shared", values.groupBy("value").agg(
-        F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high"))
-    pairs = scratch.save("pairs", values.join(shared, "value").select(
-        "text_key", F.explode(F.array("low", "high")).alias("other_key")).where("text_key != other_key").select(
-        F.least("text_key", "other_key").alias("text_key"), F.greatest("text_key", "other_key").alias("other_key")).distinct())
+    shared = scratch.save("shared", values.groupBy("value").agg(F.min("text_key").alias("low"), F.count(F.lit(1)).alias("texts")).where("texts > 1"))
+    pairs = scratch.save("pairs", values.join(shared, "value").where("low < text_key").select(
+        F.col("low").alias("text_key"), F.col("text_key").alias("other_key")).distinct())
     scratch.drop("shared")
     return pairs
