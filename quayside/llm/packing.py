@@ -34,9 +34,10 @@ class _WordIds(dict):
         self._tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: str) -> bytes:
-        # The tokenizer splits letters from marks and ignores case, so the plain word's ids serve here too.
+        # The tokenizer splits letters from marks and ignores case, so the plain word's ids serve here too,
+        # unless a letter gains a mark in lower case, as the dotted capital I does.
         plain = word.rstrip(string.punctuation)
-        if plain != word and plain.isalpha():
+        if plain != word and plain.lower().isalpha():
             ids = self[plain] + self[word[len(plain):]]
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
