@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -12,27 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources.tables import read_table
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 #: Elements whose content is not markup, and those that never hold an article's text.
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
-_SKIPPED = _RAW | {"nav", "aside", "footer", "form", "head", "button", "select", "svg", "dialog", "menu", "object", "audio", "video", "canvas"}
+_SKIPPED = _RAW | {"nav", "aside", "footer", "head", "button", "select", "svg", "dialog", "menu", "object", "audio", "video", "canvas"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
-    "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p",
+    "figcaption", "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p",
     "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | _SKIPPED
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that close an open element of the listed kinds, as browsers do.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in a class, id or role that mark page furniture.
 _FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|"
+    r"(?:^|[\s_-])(?:ads?|adsby\w*|adsense|ad(?:box|slot|unit)s?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pagination|popup|promo\w*|"
     r"recommend\w*|related|replies|search|share|sharing|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
+#: Parts of an id that say no more than that it names a piece of the page.
+_PIECE = re.compile(r"area|bar|block|box|button|container|content|form|inner|item|left|link|list|main|outer|panel|post|right|section|site|thread|top|wrap(?:per)?|\d*", re.I)
+
 #: Text with a larger share of its letters in links is taken for navigation.
 LINKED_SHARE = 0.2
+#: A form with a larger share of the page's letters is wrapped around the page's content.
+FORM_SHARE = 0.8
 
 
 @dataclass(eq=False)
@@ -40,6 +47,7 @@ class _Node:
     tag: str
     parent: _Node | None = None
     skipped: bool = False
+    doubtful: bool = False
     score: float = 0.0
     linked: int = 0
     letters: int = 0
@@ -52,21 +60,35 @@ class _Block:
     linked: int = 0
 
 
-def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
+def _names_furniture_only(name: str) -> bool:
+    return all(_FURNITURE.search(part) or _PIECE.fullmatch(part.removesuffix("s")) for part in re.split(r"[\s_-]+", name))
+
+
+def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool | None:
+    """Whether an element is page furniture; None where the share of links in it has to tell.
+
+    Within an article an id is often the anchor of a section (``related-work``).
+    """
     if tag in _SKIPPED or (tag == "header" and not inside_article):
         return True
     if not attributes.strip() or tag in ("html", "body", "article", "main"):
         return False
+    doubtful = False
     for name, *values in _ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true") or _FURNITURE.search(value):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-    return False
+        if _FURNITURE.search(value):
+            if name != "id" or not inside_article or (tag not in _HEADINGS and _names_furniture_only(value)):
+                return True
+            doubtful = tag not in _HEADINGS
+    return None if doubtful else False
 
 
-def _blocks(html: str) -> list[_Block]:
-    """The page's text blocks in order, each with the element that holds it."""
+def _blocks(html: str) -> tuple[list[_Node], list[_Block]]:
+    """The page's elements, each after its parent, and its text blocks in order, each with the element that holds it."""
     node = root = _Node("root")
+    nodes, opened = [root], Counter(["root"])
     blocks = [_Block(root)]
     at, links, articles = 0, 0, 0
 
@@ -81,11 +103,18 @@ def _blocks(html: str) -> list[_Block]:
         nonlocal node, articles
         while node is not until:
             articles -= node.tag in ("article", "main")
+            opened[node.tag] -= 1
             node = node.parent
 
-    def open_element(*tags: str) -> _Node | None:
-        above = node
-        while above and above.tag not in tags:
+    def enter(tag: str, furniture: bool | None) -> None:
+        nonlocal node
+        node = _Node(tag, node, node.skipped or furniture is True, furniture is None)
+        nodes.append(node)
+        opened[tag] += 1
+
+    def open_element(tag: str) -> _Node | None:
+        above = node if opened[tag] else None
+        while above and above.tag != tag:
             above = above.parent
         return above
 
@@ -116,8 +145,8 @@ def _blocks(html: str) -> list[_Block]:
                     close(above.parent)
                     if not node.skipped:
                         blocks.append(_Block(node))
-            elif not empty and (node.skipped or _is_furniture(tag, attributes, articles > 0)):
-                node = _Node(tag, node, True)
+            elif not empty and (node.skipped or _is_furniture(tag, attributes, articles > 0) is True):
+                enter(tag, True)
             continue
         links = 0
         if ending:
@@ -135,11 +164,42 @@ def _blocks(html: str) -> list[_Block]:
         furniture = _is_furniture(tag, attributes, articles > 0)
         if furniture and empty:
             continue
-        node = _Node(tag, node, node.skipped or furniture)
+        enter(tag, furniture)
         articles += tag in ("article", "main")
         blocks.append(_Block(node))
     text(html[at:])
-    return blocks
+    return nodes, blocks
+
+
+def _measure(nodes: list[_Node], found: list[tuple[_Block, str]]) -> None:
+    """Sets how many letters each element holds, and how many of them in links."""
+    for node in nodes:
+        node.letters = node.linked = 0
+    for block, words in found:
+        block.owner.letters += len(words)
+        block.owner.linked += min(block.linked, len(words))
+    for node in reversed(nodes):
+        if node.parent:
+            node.parent.letters += node.letters
+            node.parent.linked += node.linked
+
+
+def _drop_linked_parts_and_forms(nodes: list[_Node], found: list[tuple[_Block, str]]) -> list[tuple[_Block, str]]:
+    """Leaves out doubtful elements full of links, and forms, except one wrapped around most of a page's paragraphs."""
+    if not any(node.doubtful or node.tag == "form" for node in nodes):
+        return found
+    holders = {id(node.parent) for node in nodes if node.tag in ("article", "main", "p", *_HEADINGS)}
+    for node in reversed(nodes):
+        if id(node) in holders:
+            holders.add(id(node.parent))
+    for node in nodes:
+        if node.parent:
+            wrapper = id(node) in holders and node.letters > FORM_SHARE * nodes[0].letters
+            node.skipped = node.parent.skipped or node.skipped or (node.tag == "form" and not wrapper) or (
+                node.doubtful and node.linked > LINKED_SHARE * node.letters)
+    left = [(block, words) for block, words in found if not block.owner.skipped]
+    _measure(nodes, left)
+    return left
 
 
 def _whole_article(best: _Node) -> _Node:
@@ -163,46 +223,45 @@ def main_text(html: str | None) -> str:
     Each paragraph passes points for its length and commas to the elements around it,
     half as many at each step up; an element's points are discounted by the share of its
     text that stands in links. The article around the best element is kept whole, together
-    with siblings that score at least a fifth as much, and sibling paragraphs and headings. Menus, forms, notices and the like are left out
-    before, by element and by the words in their class, id or role.
+    with siblings that score at least a fifth as much, and sibling paragraphs and headings.
+    Menus, forms, notices and the like are left out before, by element and by the words in
+    their class, id or role. The time taken grows with the page's length, however deep its
+    elements are nested.
     """
+    nodes, blocks = _blocks(html or "")
     found = []
-    for block in _blocks(html or ""):
+    for block in blocks:
         if words := " ".join("".join(block.parts).split()):
             found.append((block, words))
+    _measure(nodes, found)
+    found = _drop_linked_parts_and_forms(nodes, found)
     scored: dict[int, _Node] = {}
     for block, words in found:
-        points = 1 + words.count(",") + min(len(words) / 100, 3)
         node = block.owner.parent if block.owner.tag == "p" and block.owner.parent else block.owner
-        above, share = block.owner, 1.0
-        while above:
-            above.letters += len(words)
-            above.linked += min(block.linked, len(words))
-            above = above.parent
-        while node:
-            node.score += points * share
+        node.score += 1 + words.count(",") + min(len(words) / 100, 3)
+        while node and id(node) not in scored:
             scored[id(node)] = node
-            node, share = node.parent, share / 2
+            node = node.parent
     if not scored:
         return ""
+    for node in reversed(nodes):
+        if node.parent:
+            node.parent.score += node.score / 2
 
-    def worth(node: _Node) -> float:
-        named = 25 if node.tag in ("article", "main") else 0
+    def worth(node: _Node, bonus: int = 0) -> float:
+        named = bonus if node.tag in ("article", "main") else 0
         return (node.score + named) * (1 - node.linked / max(node.letters, 1))
 
-    best = max(scored.values(), key=worth)
+    best = max(scored.values(), key=lambda node: worth(node, 25))
     least = worth(best) / 5
     best = _whole_article(best)
     kept = {id(best)} | {id(n) for n in scored.values() if n.parent is best.parent and n.parent and worth(n) >= least}
     kept |= {id(n) for n in (block.owner for block, _ in found) if n.parent is best.parent and n.parent
-             and n.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") and n.linked <= LINKED_SHARE * n.letters}
-
-    def inside(node: _Node | None) -> bool:
-        while node and id(node) not in kept:
-            node = node.parent
-        return node is not None
-
-    return "\n\n".join(words for block, words in found if inside(block.owner))
+             and (n.tag == "p" or n.tag in _HEADINGS) and n.linked <= LINKED_SHARE * n.letters}
+    for node in nodes:
+        if node.parent and id(node.parent) in kept:
+            kept.add(id(node))
+    return "\n\n".join(words for block, words in found if id(block.owner) in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

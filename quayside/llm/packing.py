@@ -74,18 +74,22 @@ def best_fit(lengths: np.ndarray, capacity: int, most_documents: int, most_cost:
 
     A bin has three capacities: tokens, documents and attention cost (the sum of squared
     lengths). Among the open bins that can take a piece under all three, the one whose
-    residual is closest in norm to what the piece needs is chosen, each capacity counted
-    as a share of its limit and tokens weighing most.
+    residual is closest in norm to what the piece needs is chosen. Each capacity is counted
+    as a share of its limit and weighs as much as it is in demand: by the number of bins
+    that the pieces would fill if there were no other limit. One that ``capacity`` tokens
+    cannot exhaust has no weight. A piece that alone costs more than a bin may has its own.
     """
     limits = np.array([capacity, most_documents, most_cost], np.float64)
-    weights = np.array([1.0, 1e-6, 1e-6])
+    needs = np.column_stack([lengths, np.ones(len(lengths)), np.minimum(lengths.astype(np.float64) ** 2, most_cost)])
+    demand = needs.sum(axis=0) / limits * (limits < [np.inf, capacity, capacity ** 2])
+    weights = demand / demand.max(initial=1)
     residual = np.empty((0, 3))
     bins, offsets, opened = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
     order = np.argsort(-lengths, kind="stable")
     numbers = np.empty(0, np.int64)
     smallest = lengths.min(initial=capacity)
     for i in order.tolist():
-        need = np.array([lengths[i], 1, lengths[i] ** 2], np.float64)
+        need = needs[i]
         fits = np.flatnonzero((residual >= need).all(axis=1))
         if len(fits):
             at = fits[np.argmin((((residual[fits] - need) / limits) ** 2) @ weights)]
@@ -114,15 +118,12 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
     A document is its token ids and one end token; a null text has the end token only.
     Documents over ``capacity`` tokens are cut into pieces of that length, the last one
     shorter. Pieces of a sequence lie without gaps from offset 0. By default documents
-    and attention cost are limited only by what ``capacity`` tokens can hold; a
-    ``most_cost`` under the square of ``capacity`` would leave long pieces without a bin
-    and is refused. Repeated rows are packed as often as they occur.
+    and attention cost are limited only by what ``capacity`` tokens can hold. A piece whose
+    squared length exceeds ``most_cost`` has a sequence to itself. Repeated rows are packed as often as they occur.
 
     Pieces are dealt into groups of about GROUP_PIECES at random, each packed by one task.
     """
     most_documents, most_cost = most_documents or capacity, most_cost or capacity ** 2
-    if most_cost < capacity ** 2:
-        raise ValueError("most_cost must allow one piece of full length")
     scratch = Scratch(documents.sparkSession, "packing")
     pieces = scratch.save("pieces", documents.select("doc_id", "text").mapInArrow(
         _encode(tokenizer_file, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long"))

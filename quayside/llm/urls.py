@@ -48,14 +48,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     A URL becomes one expression for each pair of host depth and path length that some
     rule has, so the expansion is bounded by the shapes of rules, not their number.
-    Expressions meet rules on the first eight digits of a SHA-256; the whole digest
-    confirms. Rows come together again under a number of their own, so that a host with
+    Expressions meet the rules of a bucket on the first eight digits of a SHA-256; the
+    whole digest confirms. Rows come together again under a number of their own, so that a host with
     very many pages spreads evenly.
     """
     keyed = rules.select(
         F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"),
         F.col("verdict").alias("rule_verdict"), F.size(F.split("host", r"\.")).alias("depth"), F.length("path").alias("reach"),
         _digest(F.concat("host", "path")).alias("digest")).withColumn("short", _hash_prefix(F.col("digest")))
+    buckets = keyed.groupBy("short").agg(F.collect_set(F.struct(
+        F.length("rule").alias("length"), "host_length", (F.col("rule_verdict") == "block").alias("blocks"), "rule", "rule_verdict",
+        "digest")).alias("bucket"))
     shapes = [(r.depth, r.reach) for r in keyed.select("depth", "reach").distinct().collect()]
     labels = F.split("host", r"\.")
     expressions = [F.when((F.size(labels) >= depth) & (F.length("path") >= reach),
@@ -65,12 +68,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
                          url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     spread = parts.select("*", F.explode(F.array(F.lit(None).cast("string"), *expressions)).alias("expression")).where(
         "expression is null or host != ''").withColumn("full", _digest(F.col("expression")))
-    met = spread.join(keyed, (_hash_prefix(F.col("full")) == F.col("short")) & (F.col("full") == F.col("digest")), "left")
-    weight = F.when(F.col("rule").isNotNull(), F.struct(
-        F.length("rule"), "host_length", F.col("rule_verdict") == "block", "rule", "rule_verdict"))
+    met = spread.join(buckets, _hash_prefix(F.col("full")) == F.col("short"), "left")
+    confirmed = F.filter("bucket", lambda rule: rule["digest"] == F.col("full"))
     return met.groupBy("row").agg(
         F.first("page_id").alias("page_id"), F.first("host").alias("host"), F.first("path").alias("path"),
-        F.max(weight).alias("best")).select(
+        F.max(F.array_max(confirmed)).alias("best")).select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.rule_verdict", F.lit(NO_RULE_VERDICT)).alias("verdict"))
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -99,6 +100,33 @@ def test_benchmark_items_may_share_an_id_or_have_none(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()] == [2]
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    docs = spark.createDataFrame(rows("We all know the capital of France, do we not?", "capital of", "France, of capital", "Capital of FRANCE"), DOCUMENT)
+    long = " ".join(words(35, 700))
+    items = spark.createDataFrame([(1, "capital of France"), (2, long), (3, "?!"), (4, "know the capital of france do")], "item_id long, text string")
+    found = decontamination.find_contamination(docs.union(spark.createDataFrame([(9, long, "", "")], DOCUMENT)), items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (0, 4), (3, 1), (9, 2)]
+
+
+def test_contamination_equals_brute_force(spark):
+    r = random.Random(3)
+    items = [[r.choice("abcdef") for _ in range(r.choice([2, 3, 7, 12, 40]))] for _ in range(60)]
+    docs = [[r.choice("abcdef") for _ in range(200)] + item[:r.choice([len(item), len(item) // 2])] for item in items]
+
+    def runs(text, size):
+        return {tuple(text[i:i + size]) for i in range(len(text) - size + 1)}
+
+    want = set()
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            size = min(5, len(item))
+            if len(runs(item, size) & runs(doc, size)) >= 0.8 * len(runs(item, size)):
+                want.add((d, " ".join(items[i])))
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_contamination(spark.createDataFrame(rows(*map(" ".join, docs)), DOCUMENT), table).collect()
+    assert {(f.doc_id, " ".join(items[f.item_id])) for f in found} == want
+
+
 def test_main_text_leaves_page_furniture_out():
     html = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies, of course.</div><div id=content><h1>Head &amp; line</h1><p>First,  with
@@ -124,6 +152,24 @@ def test_main_text_goes_on_after_page_furniture(furniture):
     assert text.endswith("First, of two.\n\nSecond one.") and "Share" not in text and "Notice" not in text
 
 
+def test_main_text_keeps_sections_of_an_article():
+    body = "<p>A paragraph, of some length, with commas.</p>" * 3
+    page = f"""<article><h2 id="market-share">Market share</h2>{body}<section id="related-work"><p>Others, too.</p></section>
+      <div id="related-posts"><a href="/">More</a></div><div id="comments"><p>No!</p></div><div class="adsbygoogle">Buy</div></article>
+      <article><p>Short one.</p></article>"""
+    text = main_text.main_text(page)
+    assert text.startswith("Market share\n\nA paragraph") and text.endswith("commas.\n\nOthers, too.")
+    form = main_text.main_text(f"<body><form><h1>Head</h1>{body}</form><form><label>Find</label></form></body>")
+    assert form.startswith("Head\n\nA paragraph") and form.endswith("commas.")
+
+
+@pytest.mark.parametrize("part", ["<div>", "<a x", '<a "', "<div class='ad'><b>", "<div><p>a"])
+def test_main_text_takes_time_by_length_only(part):
+    started = time.process_time()
+    main_text.main_text(part * 20000)
+    assert time.process_time() - started < 5
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     pages = [(i, f"http://a/{i} x", ("é" * 600 if i % 3 else f"page {i} " * i)) for i in range(60)] + [(None, None, None)]
     folder = f"file://{tmp_path}/archives"
@@ -171,6 +217,18 @@ def test_packing_is_gapless_and_keeps_every_token(spark):
     assert packed.groupby("sequence_id").length.sum().max() <= packing.SEQUENCE_TOKENS
 
 
+def test_packing_keeps_every_limit():
+    r = np.random.default_rng(2)
+    lengths = np.concatenate([r.integers(1, 60, 300), [100, 100]])
+    for most_documents, most_cost in ((100, 10000), (3, 10000), (100, 2500), (4, 3000)):
+        bins, offsets = packing.best_fit(lengths, 100, most_documents, most_cost)
+        for number in np.unique(bins):
+            held = np.sort(lengths[bins == number])
+            assert held.sum() <= 100 and len(held) <= most_documents and (len(held) == 1 or (held ** 2).sum() <= most_cost)
+        least = max(lengths.sum() / 100, len(lengths) / most_documents, np.minimum(lengths ** 2, most_cost).sum() / most_cost)
+        assert len(np.unique(bins)) <= 1.15 * least + 1
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
