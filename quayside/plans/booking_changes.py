@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.plans.bookings import load_typed_bookings, typed_bookings
@@ -25,6 +25,25 @@ def newest_changes(changes: DataFrame) -> DataFrame:
     return newest.select("booking_id", *[f"newest.{c}" for c in [*rest, SEQUENCE]])
 
 
+def booking_corrections(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row for each column that a change record altered: its text before and after.
+
+    A record is compared with the booking's version just before it: the record before, or
+    the snapshot's row. Text counts as stored, and null differs from every text. A first
+    version alters nothing, and a value that is changed back is a change again.
+    """
+    audited = [c for c in BOOKING_COLUMNS if c != "booking_id"]
+    first = snapshot.select(*BOOKING_COLUMNS).dropDuplicates(["booking_id"]).select(
+        "booking_id", F.lit(None).cast("bigint").alias("change_seq"), F.lit(None).cast("timestamp").alias("updated_at"), F.struct(*audited).alias("new"))
+    later = changes.select("booking_id", F.col("change_seq").cast("bigint").alias("change_seq"), "updated_at", F.struct(*audited).alias("new"))
+    order = Window.partitionBy("booking_id").orderBy(F.col("change_seq").asc_nulls_first())
+    steps = first.unionByName(later).withColumn("old", F.lag("new").over(order)).where(F.col("old").isNotNull())
+    compared = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value"))
+                         for c in audited])
+    return steps.select("booking_id", "change_seq", "updated_at", F.inline(compared)).where(
+        ~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def replace_rows(spark: SparkSession, table: str, rows: DataFrame, key: str) -> None:
     """Puts ``rows`` into the catalog table ``table`` in place of those with the same ``key``.
 
@@ -103,6 +122,12 @@ def run_publish_booking_changes(spark: SparkSession, root: str, csv_dir: str | N
     return publish_booking_changes(spark, read_table(spark, root, "booking_updates"), csv_dir, database)
 
 
+def run_booking_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What the change log corrected in the bookings under ``root``, column by column."""
+    use_utc(spark)
+    return booking_corrections(read_table(spark, root, "bookings"), read_table(spark, root, "booking_updates"))
+
+
 def run_merge_booking_versions(spark: SparkSession, root: str, table: str = "booking_versions") -> DataFrame:
     """Publishes the bookings under ``root`` as text, one row each, then merges the change log into the table."""
     use_utc(spark)

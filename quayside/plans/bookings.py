@@ -40,6 +40,11 @@ def _typed(name: str) -> Column:
     return F.col(name)
 
 
+def typed_rows(extract: DataFrame) -> DataFrame:
+    """Every extract row with numbers and times parsed from text, as in :func:`typed_bookings`, copies included."""
+    return extract.select(*[_typed(c) for c in BOOKING_COLUMNS])
+
+
 def typed_bookings(extract: DataFrame) -> DataFrame:
     """One row per booking id with numbers and times parsed from text, plus ``trip_date``.
 
@@ -50,7 +55,7 @@ def typed_bookings(extract: DataFrame) -> DataFrame:
     """
     # Copies are identical, so typing before the dedup gives the same rows and
     # shuffles numbers and times instead of their longer text.
-    typed = extract.select(*[_typed(c) for c in BOOKING_COLUMNS]).dropDuplicates(["booking_id"])
+    typed = typed_rows(extract).dropDuplicates(["booking_id"])
     return typed.withColumn("trip_date", F.to_date("pickup_timestamp"))
 
 
@@ -224,6 +229,45 @@ def bookings_by_currency_month(typed: DataFrame) -> DataFrame:
 # Change records ---------------------------------------------------------------------------
 
 
+def rider_retention(typed: DataFrame) -> DataFrame:
+    """Per month of customers' first rides and later month: how many of them rode again, and how often.
+
+    Rides without a customer or pickup time do not count. Rides are first counted per
+    customer and month, so the windows hold a few months of one customer, and then one row
+    per pair of months.
+    """
+    month = F.trunc("trip_date", "month").alias("ride_month")
+    monthly = typed.where(F.col("customer_id").isNotNull() & F.col("trip_date").isNotNull()).groupBy("customer_id", month).agg(
+        F.count(F.lit(1)).alias("rides"))
+    cohorts = monthly.withColumn("cohort_month", F.min("ride_month").over(Window.partitionBy("customer_id")))
+    active = cohorts.groupBy("cohort_month", "ride_month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("rides").alias("rides"))
+    everyone = F.max(F.when(F.col("ride_month") == F.col("cohort_month"), F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_customers", everyone).select(
+        "cohort_month", "ride_month", "cohort_customers", "active_customers", "rides",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"))
+
+
+def peak_rides_underway(typed: DataFrame) -> DataFrame:
+    """Per UTC date: the most rides underway at one moment, and the first moment with so many.
+
+    A ride is underway from its pickup up to, but not including, its drop, on every date in
+    between; rides without both times, or that end before they begin, do not count. Starts
+    and ends are added up per second first, so the running count of a date goes over at most
+    86,400 rows, however many rides it has.
+    """
+    rides = typed.where(F.col("drop_timestamp") > F.col("pickup_timestamp")).select("pickup_timestamp", "drop_timestamp", F.explode(F.sequence(
+        F.to_date("pickup_timestamp"), F.to_date(F.col("drop_timestamp") - F.expr("INTERVAL 1 SECOND")))).alias("ride_date"))
+    start = F.greatest("pickup_timestamp", F.col("ride_date").cast("timestamp"))
+    steps = rides.select("ride_date", F.inline(F.array(
+        F.struct(start.alias("moment"), F.lit(1).alias("step")), F.struct(F.col("drop_timestamp").alias("moment"), F.lit(-1).alias("step")))))
+    moments = steps.where(F.to_date("moment") == F.col("ride_date")).groupBy("ride_date", "moment").agg(F.sum("step").alias("step"))
+    underway = F.sum("step").over(Window.partitionBy("ride_date").orderBy("moment"))
+    best = F.max(F.struct("underway", (-F.unix_seconds("moment")).alias("before"), "moment"))
+    return moments.withColumn("underway", underway).groupBy("ride_date").agg(best.alias("best")).select(
+        "ride_date", F.col("best.underway").alias("peak_rides"), F.col("best.moment").alias("peak_start"))
+
+
 def apply_booking_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Merges change records into a bookings table: the newest version per booking wins.
 
@@ -303,6 +347,8 @@ run_top_customers_by_rides = _runner(top_customers_by_rides)
 run_rides_per_customer_by_month = _runner(rides_per_customer_by_month)
 run_fare_quantiles = _runner(fare_quantiles)
 run_bookings_by_currency_month = _runner(bookings_by_currency_month)
+run_rider_retention = _runner(rider_retention)
+run_peak_rides_underway = _runner(peak_rides_underway)
 
 
 def run_bookings_upsert(spark: SparkSession, root: str) -> DataFrame:

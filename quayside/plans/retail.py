@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,6 +217,33 @@ def country_daily_sales(summary: DataFrame) -> DataFrame:
     return agg.withColumn("return_rate", F.try_divide(F.col("returns").cast("double"), F.col("invoices")))
 
 
+def sales_projection(summary: DataFrame, day: dt.date) -> DataFrame:
+    """Per country and hour of ``day``: the sales projected from the days before, and those made.
+
+    A country's average sales an hour are spread over the day as invoices of all countries
+    were: a small country has too few of its own to tell its hours apart. Only invoices
+    before ``day`` shape the projection, and only countries that had some are returned.
+    Returns count as negative sales; invoices without time, country or cost are left out.
+    """
+    earlier = F.col("timestamp") < F.lit(day)
+    rows = summary.where(F.col("timestamp").isNotNull() & F.col("country").isNotNull() & F.col("total_cost").isNotNull()
+                         & (F.to_date("timestamp") <= F.lit(day)))
+    hourly = rows.groupBy("country", F.hour("timestamp").alias("hour")).agg(
+        F.count_if(earlier).alias("invoices"), F.sum(F.when(earlier, F.col("total_cost"))).alias("before"),
+        F.sum(F.when(~earlier, F.col("total_cost"))).alias("actual"), F.min(F.to_date("timestamp")).alias("first_day"))
+    countries = hourly.groupBy("country").agg(
+        F.sum("before").cast("double").alias("sales"), F.min("first_day").alias("first_day"), F.sum("invoices").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("hour", F.struct("invoices", "actual")))).alias("hours")).where("total > 0")
+    cells = countries.select("country", "sales", "first_day", "total", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), "hours").withColumn(
+        "cell", F.try_element_at("hours", F.col("hour")))
+    # Every country has one row in each hour, so an hour's rows also hold the totals of the whole day.
+    same_hour = Window.partitionBy("hour")
+    share = F.coalesce(F.sum("cell.invoices").over(same_hour), F.lit(0)) / F.sum("total").over(same_hour)
+    days = F.date_diff(F.lit(day), F.min("first_day").over(same_hour))
+    return cells.select("country", "hour", F.coalesce("cell.actual", F.lit(0)).cast(T.DecimalType(38, 4)).alias("actual_sales"),
+                        (F.col("sales") / days * share).alias("projected_sales"))
+
+
 def sku_sales(invoices: DataFrame) -> DataFrame:
     """Units ordered and returned, net revenue and invoice count per SKU.
 
@@ -361,6 +388,11 @@ def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return products_bought_together(_deduplicated_invoices(spark, root))
 
 
+def run_sales_projection(spark: SparkSession, root: str, day: dt.date = dt.date(2022, 2, 12)) -> DataFrame:
+    """The projection of ``day`` from the invoices under ``root``, each counted once."""
+    return sales_projection(deduplicated_summary(_messages(spark, root)), day)
+
+
 def run_top_skus_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     return top_skus_by_revenue(sku_sales(_deduplicated_invoices(spark, root)))
 
