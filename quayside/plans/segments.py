@@ -31,14 +31,16 @@ def assign_segments(customers: DataFrame, segments: int = 5) -> DataFrame:
 
     Profiles are logarithms of the counts, so that ten times as many clicks weigh the same
     for everybody. Customers of equal counts are one weighted point: they share a segment,
-    and the clustering goes over different profiles, not over customers.
+    and the clustering goes over different profiles, not over customers. Fewer different
+    profiles than ``segments`` have a segment each.
     """
     profile = array_to_vector(F.array(*[F.log1p(c) for c in COUNTS]))
     points = customers.groupBy(*COUNTS).agg(F.count(F.lit(1)).cast("double").alias("weight")).withColumn("profile", profile).cache()
     try:
-        if points.isEmpty():
-            return customers.withColumn("segment", F.lit(None).cast("int"))
-        means = KMeans(k=segments, featuresCol="profile", predictionCol="cluster", weightCol="weight", maxIter=100, tol=1e-6)
+        different = points.limit(segments).count()
+        if different < 2:
+            return customers.withColumn("segment", F.lit(1))
+        means = KMeans(k=different, featuresCol="profile", predictionCol="cluster", weightCol="weight", maxIter=100, tol=1e-6)
         best = min((means.copy({means.seed: start}).fit(points) for start in range(STARTS)), key=lambda model: model.summary.trainingCost)
     finally:
         points.unpersist()

@@ -69,6 +69,7 @@ def test_segments_are_near_the_smallest_spread(spark, data_dir, folder):
 def test_few_customers_have_fewer_segments(spark):
     rows = spark.createDataFrame([(i, i % 2, 0, 0, 0, 0) for i in range(6)], "customer_id int, " + ", ".join(f"{c} bigint" for c in segments.COUNTS))
     assert segments.assign_segments(rows).select("segment").distinct().count() == 2
+    assert {r.segment for r in segments.assign_segments(rows.where("page_views = 1")).collect()} == {1}
     assert segments.assign_segments(rows.limit(0)).isEmpty()
 
 
