@@ -23,13 +23,22 @@ def unserved_presses(messages: DataFrame, bookings: DataFrame, within_minutes: i
     reported once both streams are more than ``within_minutes`` and ``lateness`` past it;
     until then it is kept as state, as are the pickups that may still serve one. Repeated
     messages and bookings change nothing; rows without a customer or time are left out.
+
+    Time is cut into slots of four times ``within_minutes``, and a pickup stands in each slot
+    that may hold a press it serves, at most two. So a press meets the pickups near it only,
+    and the many rides of one busy customer are dealt over all tasks.
     """
+    within = within_minutes * 60
+    length = max(4 * within, 60)
     clicks = with_actions(flatten_clickstream(messages))
     presses = clicks.where(F.col("is_press") & F.col("customer_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "customer_id", F.col("event_time").alias("press_time")).withWatermark("press_time", lateness).dropDuplicates(["customer_id", "press_time"])
+        "customer_id", F.col("event_time").alias("press_time")).withWatermark("press_time", lateness).dropDuplicates(
+        ["customer_id", "press_time"]).withColumn("slot", F.floor(F.unix_seconds("press_time") / length))
     pickups = typed_rows(bookings).where(F.col("customer_id").isNotNull() & F.col("pickup_timestamp").isNotNull()).select(
         F.col("customer_id").alias("rider_id"), F.col("pickup_timestamp").alias("pickup_time")).withWatermark("pickup_time", lateness)
-    served = (F.col("customer_id") == F.col("rider_id")) & (F.col("pickup_time") >= F.col("press_time")) & (
+    slots = [F.floor((F.unix_seconds("pickup_time") - before) / length) for before in (0, within)]
+    pickups = pickups.withColumn("ride_slot", F.explode(F.array_distinct(F.array(*slots))))
+    served = (F.col("customer_id") == F.col("rider_id")) & (F.col("slot") == F.col("ride_slot")) & (F.col("pickup_time") >= F.col("press_time")) & (
         F.col("pickup_time") <= F.col("press_time") + F.expr(f"INTERVAL {within_minutes} MINUTES"))
     return presses.join(pickups, served, "left").where(F.col("rider_id").isNull()).select("customer_id", "press_time")
 

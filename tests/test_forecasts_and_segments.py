@@ -1,5 +1,6 @@
 """Sales projections and customer segments keep their error bounds; unserved presses are reported once."""
 
+import bisect
 import datetime as dt
 import json
 import os
@@ -100,3 +101,24 @@ def test_unserved_presses_are_reported_once_over_restarts(spark):
     # Nothing is final exactly an hour on: the press at minute 100 still waits at minute 160.
     assert send([_press(5, 5, 160)], [(9, 160)]) == first
     assert send([_press(6, 5, 300)], [(9, 300)]) == [*first, (4, 100), (5, 160)]
+
+
+def test_unserved_presses_of_a_busy_customer_take_time_by_rides_nearby(spark):
+    root = tempfile.mkdtemp(prefix="run-unserved-")
+    # Made up: one customer presses every three minutes and rides a minute later, but only in every other stretch of five hours.
+    presses = [3 * i for i in range(40_000)]
+    rides = [at + 1 for at in presses if at // 300 % 2 == 0]
+    ids = spark.range(40_000).withColumn("at", F.expr("timestamp'2022-01-01' + make_interval(0, 0, 0, 0, 0, 3 * int(id))"))
+    body = F.to_json(F.struct(F.lit(7).alias("customer_id"), F.lit("fcba68aa-1231-11eb-adc1-0242ac120002").alias("button_id"),
+                              F.lit("Yes").alias("is_button_click"), F.date_format("at", "yyyy-MM-dd HH:mm:ss").alias("timestamp")))
+    ids.select(F.lit("clicks").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.col("at").alias("timestamp"),
+               F.lit("7").alias("key"), body.alias("value")).write.parquet(f"{root}/clicks")
+    known = {"customer_id": F.lit("7"), "pickup_timestamp": F.date_format(F.col("at") + F.expr("INTERVAL 1 MINUTE"), "yyyy-MM-dd HH:mm:ss")}
+    bookings = ids.where("3 * id div 300 % 2 = 0").select(*[known.get(c, F.col("id").cast("string")).alias(c) for c in BOOKING_COLUMNS])
+    bookings.write.parquet(f"{root}/bookings")
+    supervise([report_unserved_presses(topic_folder_stream(spark, f"{root}/clicks"), spark.readStream.schema(bookings.schema).parquet(f"{root}/bookings"),
+                                       f"{root}/out", f"{root}/checkpoint", "available-now", state_partitions=2)], timeout_seconds=60)
+    found = spark.read.schema("customer_id int, press_time timestamp").parquet(f"{root}/out")
+    minutes = [r[0] for r in found.select((F.unix_seconds("press_time") - F.unix_seconds(F.lit("2022-01-01").cast("timestamp"))) / 60).collect()]
+    places = [bisect.bisect_left(rides, at) for at in presses]
+    assert sorted(minutes) == [at for at, n in zip(presses, places, strict=True) if at + 60 < min(presses[-1], rides[-1]) and rides[n] > at + 60]
