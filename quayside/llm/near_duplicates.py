@@ -24,6 +24,8 @@ MINIMA = 3
 LEAST_SHARED = 3
 
 _BLOCK = 1 << 15
+#: Texts of one sketch value that one task holds against those outside their component.
+_BLOCK_TEXTS = 1000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -109,8 +111,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = (values[-1], keys[-1]) if len(values) else last
 
 
-def _candidates(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """``text_key, other_key, shared``: for each text a few others that share sketch values with it.
+def _candidates(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """``text_key, other_key, shared``: for each text a few others that share sketch values with it;
+    and ``text_key, value`` of the values where more pairs exist than these.
 
     Within a sketch value each text meets the one of the smallest and the one of the largest
     key, which makes all pairs of up to three texts. In larger groups it also meets the most
@@ -138,11 +141,37 @@ def _candidates(texts: DataFrame, scratch: Scratch) -> DataFrame:
     one = texts.select("text_key", "size", "sketch")
     other = texts.select(F.col("text_key").alias("other_key"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
     agreeing = F.size(F.filter(F.zip_with("sketch", "other_sketch", lambda a, b: a == b), lambda same: same))
-    alike = F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
-    candidates = scratch.save("candidates", pairs.join(one, "text_key").join(other, "other_key").where(alike).select(
+    candidates = scratch.save("candidates", pairs.join(one, "text_key").join(other, "other_key").where(_alike()).select(
         "text_key", "other_key", agreeing.alias("shared")).where(F.col("shared") >= LEAST_SHARED))
-    scratch.drop("held", "ends", "central", "met")
-    return candidates
+    scratch.drop("ends", "central", "met")
+    return candidates, held.where("texts > 3").select("text_key", "value")
+
+
+def _unmet(texts: DataFrame, crowded: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """``text_key, other_key, shared``: every pair that shares a value of ``crowded`` and is not yet joined.
+
+    Most texts of a value are in one component by now. Only the others are held against all
+    texts of the value, which are dealt in blocks so that no value is the work of one task.
+    """
+    placed = scratch.save("placed", crowded.join(members, "text_key", "left").select("text_key", "value", F.coalesce("component", "text_key").alias("component")))
+    parts = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("texts"))
+    split = scratch.save("split", parts.groupBy("value").agg(
+        F.max_by("component", F.struct("texts", "component")).alias("main"), F.ceil(F.sum("texts") / _BLOCK_TEXTS).alias("blocks"),
+        F.count(F.lit(1)).alias("parts")).where("parts > 1"))
+    rows = placed.join(split, "value").join(texts.select("text_key", "size", "sketch"), "text_key")
+    apart = rows.where("component != main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    every = rows.select("value", F.pmod("text_key", "blocks").alias("block"), (F.col("component") == F.col("main")).alias("in_main"),
+                        *[F.col(c).alias(f"other_{c}") for c in ("text_key", "component", "size", "sketch")])
+    shared = sum((F.col("sketch")[i] == F.col("other_sketch")[i]).cast("int") for i in range(FUNCTIONS))
+    unlinked = (F.col("component") != F.col("other_component")) & (F.col("in_main") | (F.col("text_key") < F.col("other_text_key")))
+    pairs = apart.join(every, ["value", "block"]).where(unlinked & _alike() & (shared >= LEAST_SHARED))
+    return scratch.save("unmet", pairs.select(F.least("text_key", "other_text_key").alias("text_key"), F.greatest("text_key", "other_text_key").alias("other_key"),
+                                              shared.alias("shared")).distinct())
+
+
+def _alike() -> Column:
+    """Whether two sizes allow the similarity at all."""
+    return F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
 
 
 def _closest(pairs: DataFrame) -> DataFrame:
@@ -158,6 +187,22 @@ def _still_apart(pairs: DataFrame, members: DataFrame) -> DataFrame:
         F.coalesce("component", "text_key") != F.coalesce("other", "other_key")).select("text_key", "other_key")
 
 
+def _links(documents: DataFrame, texts: DataFrame, candidates: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``text_key, other_key`` of similar texts among ``candidates``: enough of them to join, with
+    the ``known`` links, all that belong together."""
+    spark = documents.sparkSession
+    scratch = Scratch(spark, "near-duplicate-links")
+    first = scratch.save("first", _closest(candidates))
+    paired = candidates.select("text_key").union(candidates.select("other_key")).distinct()
+    bodies = scratch.save("bodies", fetch_texts(documents, texts.join(paired, "text_key"), scratch))
+    links = scratch.save("links", pair_texts(first, bodies).mapInArrow(_verify, "text_key long, other_key long"))
+    joined = connected_components(links if known is None else known.union(links), scratch)
+    open_pairs = scratch.save("open", _still_apart(candidates.join(first, ["text_key", "other_key"], "left_anti"), joined))
+    more = scratch.save("more", pair_texts(open_pairs, bodies).mapInArrow(_verify, "text_key long, other_key long"))
+    scratch.drop("first", "open", "wanted", "bodies")
+    return links.union(more)
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """``doc_id, text_key, class_id, class_size, is_kept`` for every document.
 
@@ -167,33 +212,31 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     Repeated rows of a kept document are all marked as kept. A null ``doc_id`` names a
     class only if every document of it has none.
 
-    Each text meets a few of those that share one of its 16 sketch values. It is compared
-    with the one that shares most values first, then with the others unless links connect
-    them by then. In a very large group two texts may never meet; they still share a class
-    if any chain of compared texts links them.
+    Each text first meets a few of those that share one of its 16 sketch values. It is
+    compared with the one that shares most values first, then with the others unless links
+    connect them by then. All other pairs that share values follow, as far as their texts are
+    still apart, so the classes are those that comparing every such pair would give.
     """
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     texts = scratch.save("texts", with_text_key(documents).select("text_key", "doc_id", "text").mapInArrow(
         _sketch, "text_key long, doc_id long, size long, sketch array<long>").groupBy("text_key").agg(
         F.min("doc_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"),
         F.first("size").alias("size"), F.first("sketch").alias("sketch")))
-    candidates = _candidates(texts, scratch)
-    first = scratch.save("first", _closest(candidates))
-    paired = candidates.select("text_key").union(candidates.select("other_key")).distinct()
-    bodies = scratch.save("bodies", fetch_texts(documents, texts.join(paired, "text_key"), scratch))
-    links = scratch.save("links", pair_texts(first, bodies).mapInArrow(_verify, "text_key long, other_key long"))
-    open_pairs = scratch.save("open", _still_apart(
-        candidates.join(first, ["text_key", "other_key"], "left_anti"), connected_components(links, scratch)))
-    more = scratch.save("more", pair_texts(open_pairs, bodies).mapInArrow(_verify, "text_key long, other_key long"))
-    members = connected_components(links.union(more), Scratch(documents.sparkSession, "near-duplicates"))
-    scratch.drop("candidates", "first", "open", "wanted", "bodies")
+    candidates, crowded = _candidates(texts, scratch)
+    links = _links(documents, texts, candidates)
+    members = connected_components(links, Scratch(documents.sparkSession, "near-duplicates"))
+    unmet = _unmet(texts, crowded, members, scratch)
+    if not unmet.isEmpty():
+        links = links.union(_links(documents, texts, unmet, links))
+        members = connected_components(links, Scratch(documents.sparkSession, "near-duplicates"))
+    scratch.drop("candidates", "held", "placed", "split", "unmet")
     grouped = texts.select("text_key", "keeper_id", "copies").join(members, "text_key", "left").withColumn(
         "component", F.coalesce("component", "text_key"))
     classes = scratch.save("classes", grouped.groupBy("component").agg(
         F.min("keeper_id").alias("class_id"), F.sum("copies").alias("class_size"),
         F.min_by("text_key", F.struct(F.col("keeper_id").isNull(), "keeper_id", "text_key")).alias("kept_key")).where("class_size > 1"))
-    placed = scratch.save("placed", grouped.join(classes, "component").select("text_key", "class_id", "class_size", "kept_key"))
-    scratch.drop("texts", "links", "more", "classes")
+    placed = scratch.save("marked", grouped.join(classes, "component").select("text_key", "class_id", "class_size", "kept_key"))
+    scratch.drop("texts", "classes")
     keyed = documents.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key"))
     alone = F.col("class_size").isNull()
     return keyed.join(placed, "text_key", "left").select(

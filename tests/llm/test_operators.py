@@ -6,6 +6,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,23 @@ def test_copies_edited_apart_join_their_original(spark):
     assert {(r.class_id, r.class_size) for r in near_duplicates.near_duplicate_classes(docs).collect()} == {(0, 41)}
 
 
+def test_pairs_in_a_crowd_of_less_similar_texts_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 7)
+    original, texts = words(21, 400), []
+    for pair in range(40):  # seven edits each, of which the two share three: 0.82 alike, and 0.70 with any other text
+        places = random.Random(pair).sample(range(5, 395, 6), 11)
+        for own in (places[3:7], places[7:]):
+            copy = list(original)
+            for at in places[:3] + own:
+                copy[at] = f"edit{pair}x{at}"
+            texts.append(" ".join(copy))
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows(*texts), DOCUMENT))
+    labels = [near_duplicates._labels(pa.scalar(text)) for text in texts]
+    alike = {(i, j) for i in range(80) for j in range(i) if near_duplicates.aligned_similarity(labels[i], labels[j]) >= near_duplicates.SIMILARITY}
+    assert {(2 * i + 1, 2 * i) for i in range(40)} == alike
+    assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i - i % 2 for i in range(80)}
+
+
 def test_edited_passages_of_common_lines_are_found(spark):
     lines = [words(30 + i, 28) for i in range(4)]
     for trial in range(3):
