@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
 from quayside.llm.scratch import Scratch
-from quayside.llm.texts import fetch_texts, pair_texts, with_text_key
+from quayside.llm.texts import fetch_texts, may_hold, pair_texts, with_text_key
 from quayside.llm.words import as_long, hash_words, label_occurrences, mix, shingles
 from quayside.sources.tables import read_table
 
@@ -24,7 +24,7 @@ MINIMA = 3
 LEAST_SHARED = 3
 
 _BLOCK = 1 << 15
-#: Texts of one sketch value that one task holds against those outside their component.
+#: Texts of one shingle that one task holds against those outside their component.
 _BLOCK_TEXTS = 1000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,6 +93,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["text_key", "doc_id", "size", "sketch"])
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        labels = [as_long(_labels(text)) for text in batch.column("text")]
+        offsets = np.cumsum([0, *map(len, labels)], dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *labels]))],
+                                         ["text_key", "labels"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         similar = [aligned_similarity(_labels(a), _labels(b)) >= SIMILARITY for a, b in zip(batch.column("text"), batch.column("other_text"), strict=True)]
@@ -126,8 +134,10 @@ def _candidates(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFram
     following = [F.element_at(sketch, F.pmod(F.col("place") + step, F.lit(FUNCTIONS)).cast("int") + 1).alias(f"next_{step}") for step in (1, 2)]
     values = texts.where(F.size("sketch") > 0).select("text_key", "sketch", F.posexplode("sketch").alias("place", "value")).select(
         "text_key", "value", *following)
-    ends = values.groupBy("value").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count(F.lit(1)).alias("texts"))
-    held = scratch.save("held", values.join(scratch.save("ends", ends.where("low < high")), "value"))
+    repeated = scratch.save("repeated", values.groupBy("value").count().where("count > 1").select("value"))
+    several = scratch.save("several", may_hold(values, repeated, "value"))
+    ends = several.groupBy("value").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count(F.lit(1)).alias("texts"))
+    held = scratch.save("held", several.join(scratch.save("ends", ends.where("low < high")), "value"))
     crowded = held.where("texts > 3")
     known = crowded.groupBy("text_key").agg(F.sum("texts").alias("reach"))
     central = scratch.save("central", crowded.join(known, "text_key").groupBy("value").agg(
@@ -138,35 +148,52 @@ def _candidates(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFram
         crowded.join(central, "value").select("text_key", "other_key")).union(beside)
     pairs = scratch.save("met", met.where("text_key != other_key").select(
         F.least("text_key", "other_key").alias("text_key"), F.greatest("text_key", "other_key").alias("other_key")).distinct())
-    one = texts.select("text_key", "size", "sketch")
-    other = texts.select(F.col("text_key").alias("other_key"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
+    one = may_hold(texts, held.select("text_key"), "text_key").select("text_key", "size", "sketch")
+    other = one.select(F.col("text_key").alias("other_key"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
     agreeing = F.size(F.filter(F.zip_with("sketch", "other_sketch", lambda a, b: a == b), lambda same: same))
     candidates = scratch.save("candidates", pairs.join(one, "text_key").join(other, "other_key").where(_alike()).select(
         "text_key", "other_key", agreeing.alias("shared")).where(F.col("shared") >= LEAST_SHARED))
-    scratch.drop("ends", "central", "met")
+    scratch.drop("repeated", "several", "ends", "central", "met")
     return candidates, held.where("texts > 3").select("text_key", "value")
 
 
-def _unmet(texts: DataFrame, crowded: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-    """``text_key, other_key, shared``: every pair that shares a value of ``crowded`` and is not yet joined.
+def _unmet(documents: DataFrame, texts: DataFrame, crowded: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """``text_key, other_key, shared``: every pair of texts in crowded values that can be similar and is not yet joined.
 
-    Most texts of a value are in one component by now. Only the others are held against all
-    texts of the value, which are dealt in blocks so that no value is the work of one task.
+    Two texts of n and m shingles are similar only if they share s / (1 + s) * (n + m) of them,
+    s being the similarity. With the shingles of each text put in order, those of the fewest
+    texts first, such a pair has a common one before either text has too few left. Most
+    texts that stay apart from a crowd do so by shingles of their own, and meet nobody here.
     """
     placed = scratch.save("placed", crowded.join(members, "text_key", "left").select("text_key", "value", F.coalesce("component", "text_key").alias("component")))
-    parts = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("texts"))
-    split = scratch.save("split", parts.groupBy("value").agg(
+    split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = scratch.save("apart", placed.join(split, "value").select("text_key", "component").distinct())
+    bodies = fetch_texts(documents, may_hold(texts, apart, "text_key").join(apart, "text_key"), scratch)
+    labels = scratch.save("labels", bodies.mapInArrow(_shingles, "text_key long, labels array<long>")).join(apart, "text_key").select(
+        "text_key", "component", F.size("labels").alias("size"), F.explode("labels").alias("label"))
+    known = scratch.save("known", labels.groupBy("label").agg(F.count(F.lit(1)).alias("texts"), F.min("size").alias("least")).where("texts > 1"))
+    of_text = Window.partitionBy("text_key")
+    left = F.count(F.lit(1)).over(of_text) - F.row_number().over(of_text.orderBy("texts", "label")) + 1
+    # The largest text that can still share enough when this is the first common shingle.
+    reach = left * (1 + SIMILARITY) / SIMILARITY - F.col("size") + 1e-6
+    common = scratch.save("common", may_hold(labels, known, "label").join(known, "label"))
+    rows = scratch.save("rows", common.withColumn("reach", reach).where(
+        F.col("reach") >= F.greatest("least", SIMILARITY * F.col("size"))).select("text_key", "component", "size", "label", "reach"))
+    parts = rows.groupBy("label", "component").agg(F.count(F.lit(1)).alias("texts"))
+    dealt = scratch.save("dealt", parts.groupBy("label").agg(
         F.max_by("component", F.struct("texts", "component")).alias("main"), F.ceil(F.sum("texts") / _BLOCK_TEXTS).alias("blocks"),
         F.count(F.lit(1)).alias("parts")).where("parts > 1"))
-    rows = placed.join(split, "value").join(texts.select("text_key", "size", "sketch"), "text_key")
-    apart = rows.where("component != main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    every = rows.select("value", F.pmod("text_key", "blocks").alias("block"), (F.col("component") == F.col("main")).alias("in_main"),
-                        *[F.col(c).alias(f"other_{c}") for c in ("text_key", "component", "size", "sketch")])
-    shared = sum((F.col("sketch")[i] == F.col("other_sketch")[i]).cast("int") for i in range(FUNCTIONS))
+    rows = rows.join(dealt, "label")
+    outside = rows.where("component != main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    every = rows.select("label", F.pmod("text_key", "blocks").alias("block"), (F.col("component") == F.col("main")).alias("in_main"),
+                        *[F.col(c).alias(f"other_{c}") for c in ("text_key", "component", "size", "reach")])
     unlinked = (F.col("component") != F.col("other_component")) & (F.col("in_main") | (F.col("text_key") < F.col("other_text_key")))
-    pairs = apart.join(every, ["value", "block"]).where(unlinked & _alike() & (shared >= LEAST_SHARED))
-    return scratch.save("unmet", pairs.select(F.least("text_key", "other_text_key").alias("text_key"), F.greatest("text_key", "other_text_key").alias("other_key"),
-                                              shared.alias("shared")).distinct())
+    able = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
+    unmet = scratch.save("unmet", outside.join(every, ["label", "block"]).where(unlinked & _alike() & able).groupBy(
+        F.least("text_key", "other_text_key").alias("text_key"), F.greatest("text_key", "other_text_key").alias("other_key")).agg(
+        F.count(F.lit(1)).alias("shared")))
+    scratch.drop("placed", "apart", "wanted", "labels", "known", "common", "rows", "dealt")
+    return unmet
 
 
 def _alike() -> Column:
@@ -225,11 +252,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     candidates, crowded = _candidates(texts, scratch)
     links = _links(documents, texts, candidates)
     members = connected_components(links, Scratch(documents.sparkSession, "near-duplicates"))
-    unmet = _unmet(texts, crowded, members, scratch)
+    unmet = _unmet(documents, texts, crowded, members, scratch)
     if not unmet.isEmpty():
         links = links.union(_links(documents, texts, unmet, links))
         members = connected_components(links, Scratch(documents.sparkSession, "near-duplicates"))
-    scratch.drop("candidates", "held", "placed", "split", "unmet")
+    scratch.drop("candidates", "held", "unmet")
     grouped = texts.select("text_key", "keeper_id", "copies").join(members, "text_key", "left").withColumn(
         "component", F.coalesce("component", "text_key"))
     classes = scratch.save("classes", grouped.groupBy("component").agg(

@@ -63,6 +63,18 @@ def test_pairs_in_a_crowd_of_less_similar_texts_are_found(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i - i % 2 for i in range(80)}
 
 
+def test_texts_too_far_from_a_crowd_are_not_compared_with_it(spark, monkeypatch):
+    original, texts, calls, links = words(22, 400), [], [], near_duplicates._links
+    for i in range(40):
+        copy = list(original)
+        for at in random.Random(i).sample(range(5, 395, 6), 12):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(near_duplicates, "_links", lambda *given: calls.append(given) or links(*given))
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows(*texts), DOCUMENT))
+    assert {r.class_size for r in classes.collect()} == {1} and len(calls) == 1
+
+
 def test_edited_passages_of_common_lines_are_found(spark):
     lines = [words(30 + i, 28) for i in range(4)]
     for trial in range(3):
