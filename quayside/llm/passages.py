@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.scratch import Scratch
-from quayside.llm.texts import fetch_texts, pair_texts, pairs_by_shared_values, unused_name, with_text_key
+from quayside.llm.texts import fetch_texts, may_hold, pair_texts, pairs_by_shared_values, unused_name, with_text_key
 from quayside.llm.words import as_long, hash_words, label_occurrences, shingles
 from quayside.sources.tables import read_table
 
@@ -214,13 +214,17 @@ def _pairs(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame
     hashes of two and of three seeds in a row and of the PASSAGE_WORDS words from a seed on:
     one seed alone would often lead to a text that has only the line around it.
     """
-    texts = scratch.save("texts", with_text_key(documents).select("text_key", "doc_id", "text").mapInArrow(
-        _seeds, "text_key long, doc_id long, words long, seeds array<struct<place:long,seed:long,run:long>>").groupBy("text_key").agg(
-        F.min("doc_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"), F.first("words").alias("words"),
-        F.first("seeds").alias("seeds")))
-    seeds = texts.select("text_key", F.inline("seeds"))
-    common = scratch.save("common", texts.select(F.explode("seeds.seed").alias("seed")).groupBy("seed").count().where("count > 1").select("seed"))
-    kept = seeds.join(common, "seed")
+    read = scratch.save("read", with_text_key(documents).select("text_key", "doc_id", "text").mapInArrow(
+        _seeds, "text_key long, doc_id long, words long, seeds array<struct<place:long,seed:long,run:long>>"))
+    texts = scratch.save("texts", read.groupBy("text_key").agg(
+        F.min("doc_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"), F.first("words").alias("words")))
+    # The seeds of a text stay where they were read unless it has copies.
+    copied = scratch.save("copied", texts.where("copies > 1").select("text_key"))
+    held = read.select("text_key", "seeds")
+    again = scratch.save("again", may_hold(held, copied, "text_key").dropDuplicates(["text_key"]))
+    seeds = may_hold(held, copied, "text_key", how="left_anti").union(again).select("text_key", F.inline("seeds"))
+    common = scratch.save("common", seeds.groupBy("seed").count().where("count > 1").select("seed"))
+    kept = may_hold(seeds, common, "seed").join(common, "seed")
     in_order = Window.partitionBy("text_key").orderBy("place")
     second, third = [F.struct(F.lead("place", n).over(in_order).alias("place"), F.lead("seed", n).over(in_order).alias("seed")) for n in (1, 2)]
     rows = kept.select("text_key", "place", "seed", "run", second.alias("second"), third.alias("third"))
@@ -228,7 +232,7 @@ def _pairs(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame
     values = F.array(F.col("run"), F.when(near, F.xxhash64("seed", "second.seed")), F.when(nearer, F.xxhash64("seed", "second.seed", "third.seed")))
     chained = scratch.save("chained", rows.select("text_key", F.explode(F.filter(values, lambda v: v.isNotNull())).alias("value")).distinct())
     pairs = pairs_by_shared_values(chained, scratch)
-    scratch.drop("common", "chained")
+    scratch.drop("read", "copied", "again", "common", "chained")
     return texts, pairs
 
 
