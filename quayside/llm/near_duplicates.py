@@ -26,6 +26,8 @@ LEAST_SHARED = 3
 _BLOCK = 1 << 15
 #: Texts of one shingle that one task holds against those outside their component.
 _BLOCK_TEXTS = 1000
+#: Texts whose shingles a task remembers while it compares pairs.
+_RECENT_TEXTS = 200
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -102,8 +104,18 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    recent: dict[int, np.ndarray] = {}  # a text of a crowd stands in many pairs
+
+    def labels(key: int, text: pa.StringScalar) -> np.ndarray:
+        if key not in recent:
+            if len(recent) >= _RECENT_TEXTS:
+                del recent[next(iter(recent))]
+            recent[key] = _labels(text)
+        return recent[key]
+
     for batch in batches:
-        similar = [aligned_similarity(_labels(a), _labels(b)) >= SIMILARITY for a, b in zip(batch.column("text"), batch.column("other_text"), strict=True)]
+        one, other = (zip(batch.column(key).to_pylist(), batch.column(text), strict=True) for key, text in (("text_key", "text"), ("other_key", "other_text")))
+        similar = [aligned_similarity(labels(*a), labels(*b)) >= SIMILARITY for a, b in zip(one, other, strict=True)]
         yield batch.select(["text_key", "other_key"]).filter(pa.array(similar, pa.bool_()))
 
 
@@ -134,19 +146,19 @@ def _candidates(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFram
     following = [F.element_at(sketch, F.pmod(F.col("place") + step, F.lit(FUNCTIONS)).cast("int") + 1).alias(f"next_{step}") for step in (1, 2)]
     values = texts.where(F.size("sketch") > 0).select("text_key", "sketch", F.posexplode("sketch").alias("place", "value")).select(
         "text_key", "value", *following)
-    repeated = scratch.save("repeated", values.groupBy("value").count().where("count > 1").select("value"))
+    repeated = scratch.hold("repeated", values.groupBy("value").count().where("count > 1").select("value"))
     several = scratch.save("several", may_hold(values, repeated, "value"))
     ends = several.groupBy("value").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count(F.lit(1)).alias("texts"))
-    held = scratch.save("held", several.join(scratch.save("ends", ends.where("low < high")), "value"))
+    held = scratch.save("held", several.join(scratch.hold("ends", ends.where("low < high")), "value"))
     crowded = held.where("texts > 3")
     known = crowded.groupBy("text_key").agg(F.sum("texts").alias("reach"))
-    central = scratch.save("central", crowded.join(known, "text_key").groupBy("value").agg(
+    central = scratch.hold("central", crowded.join(known, "text_key").groupBy("value").agg(
         F.max_by("text_key", F.struct("reach", "text_key")).alias("other_key")))
     order = ["value", "next_1", "next_2", "text_key"]
     beside = crowded.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "text_key long, other_key long")
     met = held.select("text_key", F.explode(F.array("low", "high")).alias("other_key")).union(
         crowded.join(central, "value").select("text_key", "other_key")).union(beside)
-    pairs = scratch.save("met", met.where("text_key != other_key").select(
+    pairs = scratch.hold("met", met.where("text_key != other_key").select(
         F.least("text_key", "other_key").alias("text_key"), F.greatest("text_key", "other_key").alias("other_key")).distinct())
     one = may_hold(texts, held.select("text_key"), "text_key").select("text_key", "size", "sketch")
     other = one.select(F.col("text_key").alias("other_key"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
@@ -167,11 +179,11 @@ def _unmet(documents: DataFrame, texts: DataFrame, crowded: DataFrame, members:
     """
     placed = scratch.save("placed", crowded.join(members, "text_key", "left").select("text_key", "value", F.coalesce("component", "text_key").alias("component")))
     split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = scratch.save("apart", placed.join(split, "value").select("text_key", "component").distinct())
+    apart = scratch.hold("apart", placed.join(split, "value").select("text_key", "component").distinct())
     bodies = fetch_texts(documents, may_hold(texts, apart, "text_key").join(apart, "text_key"), scratch)
     labels = scratch.save("labels", bodies.mapInArrow(_shingles, "text_key long, labels array<long>")).join(apart, "text_key").select(
         "text_key", "component", F.size("labels").alias("size"), F.explode("labels").alias("label"))
-    known = scratch.save("known", labels.groupBy("label").agg(F.count(F.lit(1)).alias("texts"), F.min("size").alias("least")).where("texts > 1"))
+    known = scratch.hold("known", labels.groupBy("label").agg(F.count(F.lit(1)).alias("texts"), F.min("size").alias("least")).where("texts > 1"))
     of_text = Window.partitionBy("text_key")
     left = F.count(F.lit(1)).over(of_text) - F.row_number().over(of_text.orderBy("texts", "label")) + 1
     # The largest text that can still share enough when this is the first common shingle.
@@ -180,7 +192,7 @@ def _unmet(documents: DataFrame, texts: DataFrame, crowded: DataFrame, members:
     rows = scratch.save("rows", common.withColumn("reach", reach).where(
         F.col("reach") >= F.greatest("least", SIMILARITY * F.col("size"))).select("text_key", "component", "size", "label", "reach"))
     parts = rows.groupBy("label", "component").agg(F.count(F.lit(1)).alias("texts"))
-    dealt = scratch.save("dealt", parts.groupBy("label").agg(
+    dealt = scratch.hold("dealt", parts.groupBy("label").agg(
         F.max_by("component", F.struct("texts", "component")).alias("main"), F.ceil(F.sum("texts") / _BLOCK_TEXTS).alias("blocks"),
         F.count(F.lit(1)).alias("parts")).where("parts > 1"))
     rows = rows.join(dealt, "label")
@@ -214,20 +226,22 @@ def _still_apart(pairs: DataFrame, members: DataFrame) -> DataFrame:
         F.coalesce("component", "text_key") != F.coalesce("other", "other_key")).select("text_key", "other_key")
 
 
-def _links(documents: DataFrame, texts: DataFrame, candidates: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """``text_key, other_key`` of similar texts among ``candidates``: enough of them to join, with
-    the ``known`` links, all that belong together."""
-    spark = documents.sparkSession
-    scratch = Scratch(spark, "near-duplicate-links")
-    first = scratch.save("first", _closest(candidates))
+def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    return pair_texts(pairs, bodies).mapInArrow(_verify, "text_key long, other_key long")
+
+
+def _links(documents: DataFrame, texts: DataFrame, candidates: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """``text_key, component``: the components ``members`` joined by all similar pairs among ``candidates``."""
+    scratch = Scratch(documents.sparkSession, "near-duplicate-links")
+    first = scratch.hold("first", _closest(candidates))
     paired = candidates.select("text_key").union(candidates.select("other_key")).distinct()
     bodies = scratch.save("bodies", fetch_texts(documents, texts.join(paired, "text_key"), scratch))
-    links = scratch.save("links", pair_texts(first, bodies).mapInArrow(_verify, "text_key long, other_key long"))
-    joined = connected_components(links if known is None else known.union(links), scratch)
+    joined = connected_components(_similar(first, bodies), members)
     open_pairs = scratch.save("open", _still_apart(candidates.join(first, ["text_key", "other_key"], "left_anti"), joined))
-    more = scratch.save("more", pair_texts(open_pairs, bodies).mapInArrow(_verify, "text_key long, other_key long"))
+    if not open_pairs.isEmpty():
+        joined = connected_components(_similar(open_pairs, bodies), joined)
     scratch.drop("first", "open", "wanted", "bodies")
-    return links.union(more)
+    return joined
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -250,16 +264,14 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"),
         F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     candidates, crowded = _candidates(texts, scratch)
-    links = _links(documents, texts, candidates)
-    members = connected_components(links, Scratch(documents.sparkSession, "near-duplicates"))
+    members = _links(documents, texts, candidates)
     unmet = _unmet(documents, texts, crowded, members, scratch)
     if not unmet.isEmpty():
-        links = links.union(_links(documents, texts, unmet, links))
-        members = connected_components(links, Scratch(documents.sparkSession, "near-duplicates"))
+        members = _links(documents, texts, unmet, members)
     scratch.drop("candidates", "held", "unmet")
     grouped = texts.select("text_key", "keeper_id", "copies").join(members, "text_key", "left").withColumn(
         "component", F.coalesce("component", "text_key"))
-    classes = scratch.save("classes", grouped.groupBy("component").agg(
+    classes = scratch.hold("classes", grouped.groupBy("component").agg(
         F.min("keeper_id").alias("class_id"), F.sum("copies").alias("class_size"),
         F.min_by("text_key", F.struct(F.col("keeper_id").isNull(), "keeper_id", "text_key")).alias("kept_key")).where("class_size > 1"))
     placed = scratch.save("marked", grouped.join(classes, "component").select("text_key", "class_id", "class_size", "kept_key"))

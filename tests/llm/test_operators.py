@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm import (decontamination, language, main_text, near_duplicates, packing, passages, quality, urls,
+from quayside.llm import (components, decontamination, language, main_text, near_duplicates, packing, passages, quality, urls,
                           vector_search, web_archive)
 
 DOCUMENT = "doc_id long, text string, lang string, _key string"
@@ -75,6 +75,22 @@ def test_texts_too_far_from_a_crowd_are_not_compared_with_it(spark, monkeypatch)
     assert {r.class_size for r in classes.collect()} == {1} and len(calls) == 1
 
 
+def test_links_join_components_found_before(spark):
+    r, link, key = random.Random(23), "text_key long, other_key long", "text_key long, component long"
+    pairs = [(r.randrange(300), r.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(1000, 1040)]
+    names = {k: k for pair in pairs for k in pair if pair[0] != pair[1]}
+    for _ in names:
+        for a, b in pairs:
+            if a != b:
+                names[a] = names[b] = min(names[a], names[b])
+    first = components.connected_components(spark.createDataFrame(pairs[::2], link))
+    both = components.connected_components(spark.createDataFrame(pairs[1::2], link), first)
+    for found in (both, components.connected_components(spark.createDataFrame(pairs, link))):
+        assert sorted(map(tuple, found.collect())) == sorted(names.items())
+    known = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], key)
+    assert components.connected_components(spark.createDataFrame([(2, 3)], link), known) is known  # no search without a new connection
+
+
 def test_edited_passages_of_common_lines_are_found(spark):
     lines = [words(30 + i, 28) for i in range(4)]
     for trial in range(3):
