@@ -22,6 +22,8 @@ FUNCTIONS = 16
 MINIMA = 3
 #: Pairs that agree on fewer functions are not compared: of those of similarity 0.8, one in 600.
 LEAST_SHARED = 3
+#: 64-bit words of a text's outline.
+OUTLINE_WORDS = 16
 
 _BLOCK = 1 << 15
 #: Texts of one shingle that one task holds against those outside their component.
@@ -48,6 +50,16 @@ def order_minhash(labels: np.ndarray, functions: int = FUNCTIONS, minima: int =
     return value
 
 
+def outline(labels: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of labels fall on each place.
+
+    What two texts share cancels out: their outlines differ in no more bits than there are
+    labels that only one of them has.
+    """
+    bits = OUTLINE_WORDS * 64
+    return np.packbits((np.bincount((labels % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
 def aligned_similarity(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared shingles in common order, over all shingles of both texts.
 
@@ -82,25 +94,27 @@ def _labels(text: pa.StringScalar) -> np.ndarray:
     return label_occurrences(shingles(hash_words(text.as_buffer())[0]))
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), np.concatenate([np.empty(0, np.int64), *arrays]))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sketches = [], []
+        sizes, sketches, outlines = [], [], []
         for text in batch.column("text"):
             labels = _labels(text)
             sizes.append(len(labels))
             sketches.append(as_long(order_minhash(labels)) if len(labels) else np.empty(0, np.int64))
-        offsets = np.cumsum([0, *map(len, sketches)], dtype=np.int32)
-        values = np.concatenate([np.empty(0, np.int64), *sketches])
-        yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, values)],
-                                         ["text_key", "doc_id", "size", "sketch"])
+            outlines.append(outline(labels))
+        yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), _lists(sketches), _lists(outlines)],
+                                         ["text_key", "doc_id", "size", "sketch", "outline"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels = [as_long(_labels(text)) for text in batch.column("text")]
-        offsets = np.cumsum([0, *map(len, labels)], dtype=np.int32)
-        yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *labels]))],
-                                         ["text_key", "labels"])
+        labels = [_labels(text) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("text_key"), _lists([as_long(of_text) for of_text in labels]), _lists([outline(of_text) for of_text in labels])],
+                                         ["text_key", "labels", "outline"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,27 +134,25 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that follow each other and have the same sketch value."""
-    last: tuple[int, int] | None = None
+    """Pairs of rows that follow each other and have the same sketch value and the same next one."""
+    last = np.empty((3, 0), np.int64)
     for batch in batches:
-        values, keys = (batch.column(name).to_numpy() for name in ("value", "text_key"))
-        if last is not None:
-            values, keys = np.append(last[0], values), np.append(last[1], keys)
-        same = values[1:] == values[:-1]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[:-1][same]), pa.array(keys[1:][same])], ["text_key", "other_key"])
-        last = (values[-1], keys[-1]) if len(values) else last
+        rows = np.hstack([last, np.stack([batch.column(name).to_numpy() for name in ("value", "next_1", "text_key")])])
+        same = np.all(rows[:2, 1:] == rows[:2, :-1], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(rows[2, :-1][same]), pa.array(rows[2, 1:][same])], ["text_key", "other_key"])
+        last = rows[:, -1:]
 
 
 def _candidates(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """``text_key, other_key, shared``: for each text a few others that share sketch values with it;
     and ``text_key, value`` of the values where more pairs exist than these.
 
-    Within a sketch value each text meets the one of the smallest and the one of the largest
-    key, which makes all pairs of up to three texts. In larger groups it also meets the most
-    central one, whose values are shared by most texts: copies that were edited apart are
-    less like each other than like their original. And it meets its neighbours in the order
-    of the next sketch values, those that agree with it the longest. So the pairs grow with
-    the texts, whatever the size of a group.
+    Within a sketch value of up to three texts each meets the one of the smallest and the one
+    of the largest key, which makes all pairs. In larger groups it meets the most central one,
+    whose values are shared by most texts: copies that were edited apart are less like each
+    other than like their original. And it meets its neighbours in the order of the next
+    sketch values, if they agree on the next one too. So the pairs grow with the texts,
+    whatever the size of a group.
     """
     sketch = F.col("sketch")
     following = [F.element_at(sketch, F.pmod(F.col("place") + step, F.lit(FUNCTIONS)).cast("int") + 1).alias(f"next_{step}") for step in (1, 2)]
@@ -151,17 +163,16 @@ def _candidates(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFram
     ends = several.groupBy("value").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count(F.lit(1)).alias("texts"))
     held = scratch.save("held", several.join(scratch.hold("ends", ends.where("low < high")), "value"))
     crowded = held.where("texts > 3")
-    known = crowded.groupBy("text_key").agg(F.sum("texts").alias("reach"))
-    central = scratch.hold("central", crowded.join(known, "text_key").groupBy("value").agg(
+    central = scratch.hold("central", crowded.withColumn("reach", F.sum("texts").over(Window.partitionBy("text_key"))).groupBy("value").agg(
         F.max_by("text_key", F.struct("reach", "text_key")).alias("other_key")))
     order = ["value", "next_1", "next_2", "text_key"]
     beside = crowded.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "text_key long, other_key long")
-    met = held.select("text_key", F.explode(F.array("low", "high")).alias("other_key")).union(
+    met = held.where("texts <= 3").select("text_key", F.explode(F.array("low", "high")).alias("other_key")).union(
         crowded.join(central, "value").select("text_key", "other_key")).union(beside)
     pairs = scratch.hold("met", met.where("text_key != other_key").select(
         F.least("text_key", "other_key").alias("text_key"), F.greatest("text_key", "other_key").alias("other_key")).distinct())
-    one = may_hold(texts, held.select("text_key"), "text_key").select("text_key", "size", "sketch")
-    other = one.select(F.col("text_key").alias("other_key"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
+    one = may_hold(texts, held.select("text_key"), "text_key").select("text_key", "size", "sketch", "outline")
+    other = one.select(F.col("text_key").alias("other_key"), *[F.col(c).alias(f"other_{c}") for c in ("size", "sketch", "outline")])
     agreeing = F.size(F.filter(F.zip_with("sketch", "other_sketch", lambda a, b: a == b), lambda same: same))
     candidates = scratch.save("candidates", pairs.join(one, "text_key").join(other, "other_key").where(_alike()).select(
         "text_key", "other_key", agreeing.alias("shared")).where(F.col("shared") >= LEAST_SHARED))
@@ -176,12 +187,14 @@ def _unmet(documents: DataFrame, texts: DataFrame, crowded: DataFrame, members:
     s being the similarity. With the shingles of each text put in order, those of the fewest
     texts first, such a pair has a common one before either text has too few left. Most
     texts that stay apart from a crowd do so by shingles of their own, and meet nobody here.
+    Of the others, outlines rule out most pairs without a look at the texts.
     """
     placed = scratch.save("placed", crowded.join(members, "text_key", "left").select("text_key", "value", F.coalesce("component", "text_key").alias("component")))
     split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = scratch.hold("apart", placed.join(split, "value").select("text_key", "component").distinct())
     bodies = fetch_texts(documents, may_hold(texts, apart, "text_key").join(apart, "text_key"), scratch)
-    labels = scratch.save("labels", bodies.mapInArrow(_shingles, "text_key long, labels array<long>")).join(apart, "text_key").select(
+    shingled = scratch.save("labels", bodies.mapInArrow(_shingles, "text_key long, labels array<long>, outline array<long>"))
+    labels = shingled.join(apart, "text_key").select(
         "text_key", "component", F.size("labels").alias("size"), F.explode("labels").alias("label"))
     known = scratch.hold("known", labels.groupBy("label").agg(F.count(F.lit(1)).alias("texts"), F.min("size").alias("least")).where("texts > 1"))
     of_text = Window.partitionBy("text_key")
@@ -189,8 +202,10 @@ def _unmet(documents: DataFrame, texts: DataFrame, crowded: DataFrame, members:
     # The largest text that can still share enough when this is the first common shingle.
     reach = left * (1 + SIMILARITY) / SIMILARITY - F.col("size") + 1e-6
     common = scratch.save("common", may_hold(labels, known, "label").join(known, "label"))
-    rows = scratch.save("rows", common.withColumn("reach", reach).where(
-        F.col("reach") >= F.greatest("least", SIMILARITY * F.col("size"))).select("text_key", "component", "size", "label", "reach"))
+    rarest = common.withColumn("reach", reach).where(F.col("reach") >= F.greatest("least", SIMILARITY * F.col("size"))).groupBy(
+        "text_key", "component", "size").agg(F.collect_list(F.struct("label", "reach")).alias("rarest"))
+    rows = scratch.save("rows", rarest.join(shingled.select("text_key", "outline"), "text_key").select(
+        "text_key", "component", "size", "outline", F.inline("rarest")))
     parts = rows.groupBy("label", "component").agg(F.count(F.lit(1)).alias("texts"))
     dealt = scratch.hold("dealt", parts.groupBy("label").agg(
         F.max_by("component", F.struct("texts", "component")).alias("main"), F.ceil(F.sum("texts") / _BLOCK_TEXTS).alias("blocks"),
@@ -198,10 +213,10 @@ def _unmet(documents: DataFrame, texts: DataFrame, crowded: DataFrame, members:
     rows = rows.join(dealt, "label")
     outside = rows.where("component != main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     every = rows.select("label", F.pmod("text_key", "blocks").alias("block"), (F.col("component") == F.col("main")).alias("in_main"),
-                        *[F.col(c).alias(f"other_{c}") for c in ("text_key", "component", "size", "reach")])
+                        *[F.col(c).alias(f"other_{c}") for c in ("text_key", "component", "size", "outline", "reach")])
     unlinked = (F.col("component") != F.col("other_component")) & (F.col("in_main") | (F.col("text_key") < F.col("other_text_key")))
     able = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
-    unmet = scratch.save("unmet", outside.join(every, ["label", "block"]).where(unlinked & _alike() & able).groupBy(
+    unmet = scratch.save("unmet", outside.join(every, ["label", "block"]).where(unlinked & able & _alike()).groupBy(
         F.least("text_key", "other_text_key").alias("text_key"), F.greatest("text_key", "other_text_key").alias("other_key")).agg(
         F.count(F.lit(1)).alias("shared")))
     scratch.drop("placed", "apart", "wanted", "labels", "known", "common", "rows", "dealt")
@@ -209,8 +224,10 @@ def _unmet(documents: DataFrame, texts: DataFrame, crowded: DataFrame, members:
 
 
 def _alike() -> Column:
-    """Whether two sizes allow the similarity at all."""
-    return F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
+    """Whether the sizes and outlines of two texts allow the similarity at all."""
+    differing = sum((F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("other_outline")[i])) for i in range(OUTLINE_WORDS)), F.lit(0))
+    return (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")) & (
+        differing <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) + 1e-6)
 
 
 def _closest(pairs: DataFrame) -> DataFrame:
@@ -260,9 +277,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     texts = scratch.save("texts", with_text_key(documents).select("text_key", "doc_id", "text").mapInArrow(
-        _sketch, "text_key long, doc_id long, size long, sketch array<long>").groupBy("text_key").agg(
+        _sketch, "text_key long, doc_id long, size long, sketch array<long>, outline array<long>").groupBy("text_key").agg(
         F.min("doc_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"),
-        F.first("size").alias("size"), F.first("sketch").alias("sketch")))
+        F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("outline").alias("outline")))
     candidates, crowded = _candidates(texts, scratch)
     members = _links(documents, texts, candidates)
     unmet = _unmet(documents, texts, crowded, members, scratch)

@@ -75,6 +75,27 @@ def test_texts_too_far_from_a_crowd_are_not_compared_with_it(spark, monkeypatch)
     assert {r.class_size for r in classes.collect()} == {1} and len(calls) == 1
 
 
+def test_texts_of_a_crowd_that_differ_too_much_are_not_read_in_pairs(spark, monkeypatch):
+    original, texts, pairs, similar = words(24, 400), [], [], near_duplicates._similar
+    for i in range(40):  # eight edits each: 0.7 alike at most, though each keeps enough common shingles to have a partner
+        copy = list(original)
+        for at in random.Random(i).sample(range(5, 395, 6), 8):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(near_duplicates, "_similar", lambda met, bodies: pairs.append(met.count()) or similar(met, bodies))
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows(*texts), DOCUMENT))
+    assert {r.class_size for r in classes.collect()} == {1} and sum(pairs) == 0
+
+
+def test_outlines_differ_by_no_more_than_the_texts():
+    r = np.random.default_rng(25)
+    for size, own in ((5, 1), (150, 20), (150, 150), (5000, 900)):
+        shared, left, right = (r.integers(0, 2**64, n, np.uint64) for n in (size, own, own))
+        a, b = (near_duplicates.outline(np.concatenate([shared, more])) for more in (left, right))
+        assert 0 < np.bitwise_count((a ^ b).view(np.uint64)).sum() <= 2 * own
+        assert not (near_duplicates.outline(shared) ^ near_duplicates.outline(shared[::-1])).any()
+
+
 def test_links_join_components_found_before(spark):
     r, link, key = random.Random(23), "text_key long, other_key long", "text_key long, component long"
     pairs = [(r.randrange(300), r.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(1000, 1040)]
